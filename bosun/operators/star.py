@@ -49,7 +49,8 @@ def bought_rows(shop_orders: DataFrame, order_lines: DataFrame, product_variants
             .join(catalogue(product_variants, products, *product_cols), "product_variant_id"))
 
 
-def _fact_columns(rows: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+def fact_columns(rows: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+    """Fact columns from joined line, order and catalogue rows."""
     return rows.select(
         "item_id", "order_id", "customer_id", "location_id", "salesperson_id", "product_id",
         "category_id", "brand_id", F.to_date("created_at").alias("date"), "channel", "status",
@@ -69,14 +70,14 @@ def fact_sales(shop_orders: DataFrame, order_lines: DataFrame, product_variants:
     cost when a line carries a discount. Exact decimal arithmetic; a NULL operand
     gives NULL. All statuses stay.
     """
-    return _fact_columns(bought_rows(shop_orders, order_lines, product_variants, products))
+    return fact_columns(bought_rows(shop_orders, order_lines, product_variants, products))
 
 
 def fact_sales_named(shop_orders: DataFrame, order_lines: DataFrame, product_variants: DataFrame,
                      products: DataFrame) -> DataFrame:
     """``fact_sales`` plus the product name as ``product`` (for name-keyed models)."""
     rows = bought_rows(shop_orders, order_lines, product_variants, products, ("name",))
-    return _fact_columns(rows, (F.col("product_name").alias("product"),))
+    return fact_columns(rows, (F.col("product_name").alias("product"),))
 
 
 def dim_products(products: DataFrame, categories: DataFrame, brands: DataFrame) -> DataFrame:
