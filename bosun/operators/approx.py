@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bosun.operators.pairs import group_pairs
 from bosun.operators.profile import PERCENTILE_FRACTIONS
 
 # percentile_approx accuracy: rank error at most 1/ACCURACY of the row count.
@@ -69,10 +70,7 @@ def approx_item_similarity(pairs: DataFrame, num_hashes: int = 128, bands: int =
     sig = minhash_signatures(pairs, num_hashes)
     banded = sig.select("product", F.posexplode(F.array(*[
         F.xxhash64(F.slice("sig", b * rows + 1, rows)) for b in range(bands)])).alias("band", "bucket"))
-    left = banded.select(F.col("product").alias("a"), "band", "bucket")
-    right = banded.select(F.col("product").alias("b"), "band", "bucket")
-    candidates = (left.join(right, ["band", "bucket"]).where(F.col("a") < F.col("b"))
-                  .select("a", "b").distinct())
+    candidates = group_pairs(banded, ["band", "bucket"], "product").select("a", "b").distinct()
     sa = sig.select(F.col("product").alias("a"), F.col("buyers").alias("na"), F.col("sig").alias("sa"))
     sb = sig.select(F.col("product").alias("b"), F.col("buyers").alias("nb"), F.col("sig").alias("sb"))
     agree = F.aggregate(F.zip_with("sa", "sb", lambda x, y: F.when(x == y, 1).otherwise(0)),

@@ -15,8 +15,9 @@ def spark():
     scratch = tempfile.mkdtemp(prefix="bosun-tests-")
     session = build_session("local[4]", "bosun-tests", 4, {
         "spark.sql.warehouse.dir": os.path.join(scratch, "warehouse"),
-        "spark.checkpoint.dir": os.path.join(scratch, "checkpoints"),
     })
+    if not session.conf.get("spark.checkpoint.dir", None):
+        session.sparkContext.setCheckpointDir(os.path.join(scratch, "checkpoints"))
     yield session
     session.stop()
 

@@ -55,3 +55,12 @@ def test_all_products_match_dense_cosine(spark, seed):
     for a, b in itertools.permutations(products, 2):
         if (a, b) in sim:
             assert sim[(a, b)] == pytest.approx(sim[(b, a)]) and 0 < sim[(a, b)] <= 1
+
+
+def test_sliced_groups_give_every_pair_once(spark):
+    from bosun.operators.pairs import group_pairs
+    rows = [(1, f"p{i:03d}") for i in range(50)] + [(2, "p001"), (2, "p002")]
+    df = spark.createDataFrame(rows, "customer_id bigint, product string")
+    got = sorted((r["customer_id"], r["a"], r["b"]) for r in group_pairs(df, ["customer_id"], "product", chunk=7).collect())
+    want = sorted([(1, f"p{i:03d}", f"p{j:03d}") for i in range(50) for j in range(i + 1, 50)] + [(2, "p001", "p002")])
+    assert got == want
