@@ -16,7 +16,9 @@ def pairs_frame(spark, buyers):
 def dense_top(buyers, anchor, k):
     def cos(a, b):
         return len(buyers[a] & buyers[b]) / math.sqrt(len(buyers[a]) * len(buyers[b]))
-    scored = [(round(cos(anchor, p), 12), p, cos(anchor, p)) for p in buyers if p != anchor]
+    def key(a, b):
+        return len(buyers[a] & buyers[b]) ** 2 / (len(buyers[a]) * len(buyers[b]))
+    scored = [(key(anchor, p), p, cos(anchor, p)) for p in buyers if p != anchor]
     scored.sort(key=lambda x: (-x[0], x[1]))
     return [(p, s) for _, p, s in scored[:k]]
 
