@@ -191,3 +191,28 @@ def ticket_by_frequency(metrics: DataFrame) -> DataFrame:
     return (metrics.groupBy("frequency")
             .agg(F.count(F.lit(1)).alias("customers"),
                  F.avg("avg_order_value").alias("mean_ticket")))
+
+
+def cohort_retention(orders: DataFrame) -> DataFrame:
+    """Customers of each first-purchase month still buying 0, 1, 2, ... months later.
+
+    Each customer's cohort is the month of its first order; a customer counts as
+    retained in a later month when it orders in that month. ``retention`` is the
+    share of the cohort's customers. Every step is an aggregate or an equi-join
+    on customer, so a heavy customer is one row after map-side combining; the
+    final share divides by the cohort's month-0 count, a group of at most one
+    row per elapsed month.
+    """
+    active = (orders.where(F.col("customer_id").isNotNull())
+              .select("customer_id", F.trunc(F.to_date("created_at"), "month").alias("month"))
+              .distinct())
+    cohorts = active.groupBy("customer_id").agg(F.min("month").alias("cohort_month"))
+    offsets = (active.join(cohorts, "customer_id")
+               .select("cohort_month",
+                       F.months_between("month", "cohort_month").cast("int").alias("months_since"),
+                       "customer_id"))
+    counts = offsets.groupBy("cohort_month", "months_since").agg(F.count(F.lit(1)).alias("customers"))
+    sizes = counts.where(F.col("months_since") == 0).select(
+        "cohort_month", F.col("customers").alias("cohort_customers"))
+    return (counts.join(sizes, "cohort_month")
+            .withColumn("retention", F.col("customers") / F.col("cohort_customers")))

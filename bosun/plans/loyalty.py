@@ -56,6 +56,11 @@ def ticket_by_frequency(spark: SparkSession, folder: str) -> DataFrame:
     return loyalty.ticket_by_frequency(customer_metrics(spark, folder))
 
 
+def customer_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly retention of first-purchase cohorts over current orders (all statuses)."""
+    return loyalty.cohort_retention(orders(RetailTables(spark, folder)))
+
+
 # Reference SQL (DuckDB dialect) for the tests.
 CUSTOMER_METRICS_SQL = "WITH" + CURRENT_ORDERS_SQL + """
 SELECT customer_id, CAST(sum(total) AS DECIMAL(38,2)) AS revenue, count(*) AS frequency,
@@ -153,3 +158,15 @@ metrics AS (
   FROM orders WHERE customer_id IS NOT NULL GROUP BY customer_id)
 SELECT frequency, count(*) AS customers, avg(avg_order_value) AS mean_ticket
 FROM metrics GROUP BY frequency"""
+
+CUSTOMER_COHORT_RETENTION_SQL = "WITH" + CURRENT_ORDERS_SQL + """,
+active AS (SELECT DISTINCT customer_id, CAST(date_trunc('month', created_at) AS DATE) AS month
+           FROM orders WHERE customer_id IS NOT NULL),
+cohorts AS (SELECT customer_id, min(month) AS cohort_month FROM active GROUP BY customer_id),
+counts AS (
+  SELECT c.cohort_month, CAST(datediff('month', c.cohort_month, a.month) AS INTEGER) AS months_since,
+         count(*) AS customers
+  FROM active a JOIN cohorts c ON a.customer_id = c.customer_id GROUP BY 1, 2)
+SELECT n.cohort_month, n.months_since, n.customers, z.customers AS cohort_customers,
+       n.customers / z.customers AS retention
+FROM counts n JOIN counts z ON z.cohort_month = n.cohort_month AND z.months_since = 0"""
