@@ -64,3 +64,21 @@ def test_refresh_twice_gives_same_counts_and_bound_query(spark, tmp_folder):
     assert models == sorted(tuple(r) for r in refresh.export_model_results(spark, folder, tmp_folder).collect())
     evil = "pos' OR '1'='1"
     assert ingest.query_tables(spark, folder, ingest.ORDERS_BY_STATUS_SQL, {"channel": evil}).count() == 0
+
+
+def test_minhash_similarity_finds_similar_pairs_with_small_error(spark):
+    from bosun.operators import recommend
+    rnd = random.Random(11)
+    base = set(range(0, 400))
+    buyers = {f"twin{i}": {c for c in base if rnd.random() < 0.9} | {1000 + i} for i in range(4)}
+    buyers.update({f"solo{i}": {2000 + 50 * i + j for j in range(40)} for i in range(4)})
+    pairs = spark.createDataFrame([(c, p) for p, cs in buyers.items() for c in cs],
+                                  "customer_id bigint, product string")
+    exact = {(r["product"], r["other_product"]): r["similarity"]
+             for r in recommend.item_similarity(pairs).collect()}
+    estimated = {(r["product"], r["other_product"]): r["similarity"]
+                 for r in approx.approx_item_similarity(pairs).collect()}
+    similar = [k for k, v in exact.items() if v >= 0.8]
+    assert similar and all(k in estimated for k in similar)
+    assert all(abs(estimated[k] - exact[k]) < 0.1 for k in similar)
+    assert not any(k[0].startswith("solo") or k[1].startswith("solo") for k in estimated)
