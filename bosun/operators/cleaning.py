@@ -2,8 +2,9 @@
 
 Order exports repeat rows and re-send orders as newer versions; line and customer
 exports repeat identical rows. These functions pick the current version with a
-hash-partitioned window or aggregate, so each key is resolved where it lands and
-no key's rows ever meet in one task beyond the copies of that key.
+hash-partitioned window (whose row limit also runs before the shuffle) or a
+partially aggregated de-duplication, so copies and old versions are dropped
+on the map side before any key's rows meet in one task.
 """
 
 from __future__ import annotations
@@ -25,13 +26,13 @@ def latest_orders(shop_orders: DataFrame) -> DataFrame:
 
 
 def unique_lines(order_lines: DataFrame) -> DataFrame:
-    """One row per line id.
+    """One row per line id; repeated line rows are identical.
 
-    Repeated line rows are identical, so they share their ``order_id``. Hash
-    partitioning on ``order_id`` first lets the duplicate removal run without a
-    shuffle of its own and hands the join to orders a ready partitioning.
+    Copies collapse in the map-side partial aggregate before anything is
+    shuffled, so even a huge group of re-exported copies never reaches a single
+    task; the unique lines are then spread evenly by id.
     """
-    return order_lines.repartition("order_id").dropDuplicates(["order_id", "id"])
+    return order_lines.dropDuplicates(["id"])
 
 
 def unique_customers(customers: DataFrame) -> DataFrame:
