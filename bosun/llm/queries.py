@@ -11,14 +11,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bosun.llm.packing import pack_documents
+from bosun.llm.sharding import shard_records
 from bosun.llm.storage import new_folder
 from bosun.llm.token_counts import count_tokens
+from bosun.llm.token_files import token_file_index, write_token_files
 from bosun.llm.tokenizers import TokenizerFile
 from bosun.sources.tables import read_table
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 PIECE_TOKENIZER = "piece_bpe_32k.model"
 CONTEXT_TOKENS = 4096
+SHARDS = 24
 
 
 def tokenizer_file(spark: SparkSession, name: str) -> TokenizerFile:
@@ -37,3 +40,21 @@ def token_counts(spark: SparkSession, folder: str) -> DataFrame:
     counts = count_tokens(read_table(spark, folder, "documents"), tokenizer_file(spark, PIECE_TOKENIZER),
                           new_folder(spark, "token-count-cache"))
     return counts.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > CONTEXT_TOKENS).alias("over_limit"))
+
+
+def token_file_contents(spark: SparkSession, folder: str) -> DataFrame:
+    """Write every document's token ids as coded files, then list what reading them back gives."""
+    path = new_folder(spark, "token-files")
+    write_token_files(read_table(spark, folder, "documents"), tokenizer_file(spark, WORD_TOKENIZER), path)
+    return token_file_index(spark, path)
+
+
+def sharded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's place in 24 shards of nearly equal bytes; equal texts lie together."""
+    text = F.coalesce("text", F.lit(""))
+    sizes = read_table(spark, folder, "documents").select(
+        "doc_id", (F.octet_length(text) + 8).cast("long").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"),
+        F.xxhash64(text).alias("text_hash"))
+    return shard_records(sizes, "text_hash", "size", SHARDS).select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+        F.lit(None).cast("int").alias("grown_shard"))
