@@ -7,12 +7,13 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bosun.llm.packing import pack_documents
+from bosun.llm.quality import QualityModel, fit_quality, score_quality, text_statistics
 from bosun.llm.sharding import shard_records
-from bosun.llm.storage import new_folder
+from bosun.llm.storage import new_folder, written
 from bosun.llm.token_counts import count_tokens
 from bosun.llm.token_files import token_file_index, write_token_files
 from bosun.llm.tokenizers import TokenizerFile
@@ -58,3 +59,24 @@ def sharded_documents(spark: SparkSession, folder: str) -> DataFrame:
     return shard_records(sizes, "text_hash", "size", SHARDS).select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"))
+
+
+def _fold() -> Column:
+    """0, 1 or 2 by document id; fold 1 is held out, 0 fits and 2 calibrates."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3
+
+
+def quality_model(stats: DataFrame, labels: DataFrame) -> QualityModel:
+    """The classifier learnt from the labelled documents that are not held out."""
+    learnt = labels.where(_fold() != 1).select(F.col("doc_id").alias("id"), F.col("quality").alias("label"),
+                                               (_fold() == 2).alias("calibrate"))
+    return fit_quality(stats, learnt, F.col("calibrate"))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality score of every document, learnt from two thirds of the labels."""
+    stats = written(text_statistics(read_table(spark, folder, "documents")), "text-statistics")
+    model = quality_model(stats, read_table(spark, folder, "labels"))
+    return (score_quality(stats, model).withColumnRenamed("id", "doc_id")
+            .select("doc_id", F.coalesce(_fold() == 1, F.lit(False)).alias("held_out"), "score",
+                    (F.col("score") >= 0.5).cast("int").alias("predicted")))
