@@ -37,7 +37,8 @@ def count_tokens(docs: DataFrame, tokenizer: TokenizerFile, cache: str, id_colum
     # One document stands for all copies of its text; only ids and digests are shuffled to find it.
     missing = (digests.groupBy("digest").agg(F.min("id").alias("id"))
                .join(known, "digest", "left_anti").select(F.col("id").alias("of")))
-    misses = texts.join(missing, F.col("id").eqNullSafe(F.col("of")), "left_semi")
+    # The misses grow with the corpus, so they are never broadcast: small and large runs share one plan.
+    misses = texts.join(missing.hint("merge"), F.col("id").eqNullSafe(F.col("of")), "left_semi")
     new = (misses.select(digest.alias("digest"), "text")
            .mapInArrow(_counter(tokenizer), "digest binary, n_tokens long")
            .select(F.lit(tokenizer.version).alias("tokenizer"), "digest", "n_tokens"))
