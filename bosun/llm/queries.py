@@ -10,6 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bosun.llm.line_dedup import drop_recurring_lines
 from bosun.llm.packing import pack_documents
 from bosun.llm.quality import QualityModel, fit_quality, score_quality, text_statistics
 from bosun.llm.sharding import shard_records
@@ -80,3 +81,9 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     return (score_quality(stats, model).withColumnRenamed("id", "doc_id")
             .select("doc_id", F.coalesce(_fold() == 1, F.lit(False)).alias("held_out"), "score",
                     (F.col("score") >= 0.5).cast("int").alias("predicted")))
+
+
+def documents_without_boilerplate(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's text without the lines that recur across the corpus, and how many were cut."""
+    cleaned = drop_recurring_lines(read_table(spark, folder, "documents"))
+    return cleaned.select("doc_id", "n_lines", "n_dropped", "text")
