@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bosun.llm.line_dedup import drop_recurring_lines
+from bosun.llm.near_duplicates import near_duplicate_groups
 from bosun.llm.packing import pack_documents
 from bosun.llm.quality import QualityModel, fit_quality, score_quality, text_statistics
 from bosun.llm.sharding import shard_records
@@ -87,3 +88,8 @@ def documents_without_boilerplate(spark: SparkSession, folder: str) -> DataFrame
     """Every document's text without the lines that recur across the corpus, and how many were cut."""
     cleaned = drop_recurring_lines(read_table(spark, folder, "documents"))
     return cleaned.select("doc_id", "n_lines", "n_dropped", "text")
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents linked by a Jaccard similarity of 0.9 or more over three-word shingles."""
+    return near_duplicate_groups(read_table(spark, folder, "documents"), words=3, percent=90)

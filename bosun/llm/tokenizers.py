@@ -20,9 +20,7 @@ from array import array
 
 from pyspark.sql import SparkSession
 
-# Words a task remembers at once; the memory is emptied when it is full.
-REMEMBERED_WORDS = 600_000
-LONGEST_REMEMBERED = 80
+from bosun.llm.words import Memory
 
 _ASCII_PIECES = re.compile(r"[a-z]+|[0-9]|[^a-z0-9]+")
 # str.split() takes these for white space, the tokenizer's \s does not.
@@ -49,22 +47,6 @@ class TokenizerFile:
         return self._encoders[self.version]
 
 
-class _Memory(dict):
-    """Results by word; a missing word is computed by ``compute``."""
-
-    def __init__(self, compute):
-        super().__init__()
-        self.compute = compute
-
-    def __missing__(self, word):
-        value = self.compute(word)
-        if len(word) <= LONGEST_REMEMBERED:
-            if len(self) >= REMEMBERED_WORDS:
-                self.clear()
-            self[word] = value
-        return value
-
-
 class JsonEncoder:
     """Ids as little-endian unsigned 32-bit bytes, without special tokens being added."""
 
@@ -77,7 +59,7 @@ class JsonEncoder:
         self.model = self.tokenizer.model
         self.byte_level = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
         self.by_word = _drops_white_space(spec)
-        self.words = _Memory(self._word)
+        self.words = Memory(self._word)
 
     def encode(self, text: str) -> bytes:
         if not self.by_word or any(c in text for c in _SEPARATORS):
@@ -127,7 +109,7 @@ class PieceEncoder:
         self.processor = SentencePieceProcessor(model_proto=content)
         pieces = (self.processor.id_to_piece(i) for i in range(self.processor.get_piece_size()))
         self.by_word = not any("▁" in p.lstrip("▁") for p in pieces)
-        self.words = _Memory(self._whole)
+        self.words = Memory(self._whole)
 
     def count(self, text: str) -> int:
         words = text.split(" ")
