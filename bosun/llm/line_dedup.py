@@ -28,6 +28,7 @@ MIN_SURROUNDINGS = 10
 MIN_VARIETY = 0.5
 
 # A token with a digit, an at sign or a slash: numbers, dates, addresses, links.
+_VARIES = r"[0-9@/]"
 _VARIABLE = r"(?<!\S)(?=[^\s0-9@/]*[0-9@/])\S+"
 
 
@@ -56,19 +57,20 @@ def drop_recurring_lines(docs: DataFrame, id_column: str = "doc_id", text_column
         F.coalesce(F.size("cut"), F.lit(0)).alias("n_dropped"))
 
 
-def _masked(text: Column) -> Column:
-    """The text with every token that varies by nature replaced by a mark."""
-    return F.regexp_replace(F.translate(text, "\t\r", "  "), _VARIABLE, "<*>")
+def _masked(line: Column) -> Column:
+    """The trimmed line with every token that varies by nature replaced by a mark."""
+    line = F.trim(line, F.lit(" \t\r"))
+    return F.when(line.rlike(_VARIES), F.regexp_replace(line, _VARIABLE, "<*>")).otherwise(line)
 
 
 def _leaf(line: Column) -> Column:
-    spaces = F.length(line) - F.length(F.translate(line, " ", ""))
+    spaces = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(" "), F.lit("")))
     return F.xxhash64(spaces, F.substring_index(line, " ", LEADING_TOKENS))
 
 
 def _lines(whole: DataFrame, text: Column) -> DataFrame:
     """One row per line that isn't blank: where it stands, its hash, its leaf and its neighbours' leaves."""
-    trimmed = whole.select("id", "text_hash", F.transform(F.split(_masked(text), "\n"), F.trim).alias("lines"))
+    trimmed = whole.select("id", "text_hash", F.transform(F.split(text, "\n"), _masked).alias("lines"))
     parsed = trimmed.select("id", "text_hash", F.transform("lines", lambda line: F.struct(
         F.xxhash64(line).alias("line"), _leaf(line).alias("leaf"), (line == "").alias("blank"))).alias("lines"))
     near = lambda at: F.coalesce(F.get("lines", at).getField("leaf"), F.lit(0))
@@ -82,7 +84,7 @@ def _templates(counted: DataFrame, whole: DataFrame, text: Column) -> DataFrame:
     # Only leaves with several different lines can generalise further.
     mixed = (counted.groupBy("leaf", "line").agg(F.lit(1).alias("one")).groupBy("leaf").agg(F.count("*").alias("members"))
              .where(F.col("members") >= MIN_SURROUNDINGS))
-    tokens = (whole.select(F.explode(F.split(_masked(text), "\n")).alias("line")).select(F.trim("line").alias("line"))
+    tokens = (whole.select(F.explode(F.split(text, "\n")).alias("line")).select(_masked(F.col("line")).alias("line"))
               .where("line != ''").select(_leaf(F.col("line")).alias("leaf"), F.xxhash64("line").alias("hash"), "line")
               .join(mixed, "leaf", "left_semi").dropDuplicates(["hash"])
               .select("leaf", F.col("hash").alias("line"), F.split("line", " ").alias("tokens")))
