@@ -19,6 +19,7 @@ from bosun.llm.storage import new_folder, written
 from bosun.llm.token_counts import count_tokens
 from bosun.llm.token_files import token_file_index, write_token_files
 from bosun.llm.tokenizers import TokenizerFile
+from bosun.llm.vector_search import nearest_by_inner_product
 from bosun.sources.tables import read_table
 
 WORD_TOKENIZER = "word_bpe_49k.json"
@@ -93,3 +94,9 @@ def documents_without_boilerplate(spark: SparkSession, folder: str) -> DataFrame
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents linked by a Jaccard similarity of 0.9 or more over three-word shingles."""
     return near_duplicate_groups(read_table(spark, folder, "documents"), words=3, percent=90)
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten embeddings with the highest inner product for every hundredth embedding."""
+    vectors = read_table(spark, folder, "embeddings")
+    return nearest_by_inner_product(vectors, vectors.where("vec_id % 100 = 0"), k=10)
