@@ -10,6 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bosun.llm.decontamination import find_benchmark_leaks
 from bosun.llm.line_dedup import drop_recurring_lines
 from bosun.llm.near_duplicates import near_duplicate_groups
 from bosun.llm.packing import pack_documents
@@ -100,3 +101,8 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The ten embeddings with the highest inner product for every hundredth embedding."""
     vectors = read_table(spark, folder, "embeddings")
     return nearest_by_inner_product(vectors, vectors.where("vec_id % 100 = 0"), k=10)
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document that holds a benchmark item, whole or with up to a fifth of its words changed."""
+    return find_benchmark_leaks(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
