@@ -18,6 +18,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 KERNEL_FEATURES = 192
 RIDGE = 1e-3
@@ -140,6 +141,17 @@ def score_quality(stats: DataFrame, model: QualityModel) -> DataFrame:
     return stats.mapInArrow(score, f"id {stats.schema['id'].dataType.simpleString()}, score double")
 
 
+def with_quality(docs: DataFrame, model: QualityModel, text_column: str = "text", name: str = "quality_score") -> DataFrame:
+    """``docs`` with the score of each text in the new column ``name``; no row is moved."""
+    def score(batches):
+        for batch in batches:
+            if batch.num_rows:
+                stats = np.array([_statistics(text.as_py() or "") for text in batch.column(text_column)])
+                yield batch.append_column(name, pa.array(model.score(stats)))
+
+    return docs.mapInArrow(score, StructType([*docs.schema.fields, StructField(name, DoubleType())]))
+
+
 def _summed(rows: DataFrame, part, size: int) -> np.ndarray:
     """The sum over all partitions of ``part(stats, labels)``, a vector of ``size`` numbers."""
     def sums(batches):

@@ -15,6 +15,7 @@ from bosun.llm.line_dedup import drop_recurring_lines
 from bosun.llm.near_duplicates import near_duplicate_groups
 from bosun.llm.packing import pack_documents
 from bosun.llm.quality import QualityModel, fit_quality, score_quality, text_statistics
+from bosun.llm.repeated_text import remove_repeated_text
 from bosun.llm.sharding import shard_records
 from bosun.llm.storage import new_folder, written
 from bosun.llm.token_counts import count_tokens
@@ -106,3 +107,9 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Every document that holds a benchmark item, whole or with up to a fifth of its words changed."""
     return find_benchmark_leaks(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """What stays of every document once each 100-byte string that starts earlier in the corpus is cut."""
+    cut = remove_repeated_text(read_table(spark, folder, "documents"), length=100)
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
