@@ -24,6 +24,7 @@ KERNEL_FEATURES = 192
 RIDGE = 1e-3
 CALIBRATION_BINS = 512
 _BIN_RANGE = (-0.5, 1.5)
+_PIECE = 256
 
 _ENDS_IN_SIGNS = re.compile(r"[^\w\s]{2,}(?=\s|$)")
 _CLASSES = {"upper": b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", "lower": b"abcdefghijklmnopqrstuvwxyz", "digit": b"0123456789",
@@ -153,18 +154,27 @@ def with_quality(docs: DataFrame, model: QualityModel, text_column: str = "text"
 
 
 def _summed(rows: DataFrame, part, size: int) -> np.ndarray:
-    """The sum over all partitions of ``part(stats, labels)``, a vector of ``size`` numbers."""
+    """The sum over all partitions of ``part(stats, labels)``, a vector of ``size`` numbers.
+
+    Each partition sends its sum in pieces, and each piece is added up in a task of its own.
+    """
     def sums(batches):
         total = np.zeros(size)
         for batch in batches:
             if batch.num_rows:
                 total += part(_matrix(batch.column("stats")), batch.column("label").to_numpy())
         if total.any():
-            yield pa.RecordBatch.from_arrays([pa.array(np.arange(size)), pa.array(total)], ["at", "value"])
+            pieces = [total[at:at + _PIECE] for at in range(0, size, _PIECE)]
+            yield pa.RecordBatch.from_arrays([pa.array(range(len(pieces)), pa.int64()), pa.array(pieces, pa.list_(pa.float64()))],
+                                             ["at", "piece"])
+
+    def add(pieces: pa.Table) -> pa.Table:
+        return pa.table({"at": pieces.column("at")[:1], "piece": pa.array([_matrix(pieces.column("piece").combine_chunks()).sum(0)])})
 
-    out = np.zeros(size)
-    for at, value in rows.select("stats", "label").mapInArrow(sums, "at long, value double").groupBy("at").sum("value").collect():
-        out[at] = value
+    schema, out = "at long, piece array<double>", np.zeros(size)
+    pieces = rows.select("stats", "label").mapInArrow(sums, schema).groupBy("at").applyInArrow(add, schema)
+    for at, piece in pieces.collect():
+        out[at * _PIECE:at * _PIECE + len(piece)] = piece
     return out
 
 
