@@ -38,7 +38,8 @@ def drop_recurring_lines(docs: DataFrame, id_column: str = "doc_id", text_column
 
     No row is dropped: a document made of boilerplate alone is left with an empty
     text. A NULL text stays NULL with 0 lines; empty lines are never cut. Rows
-    with equal or NULL ids are treated by their own texts.
+    with equal or NULL ids are treated by their own texts. Columns of ``docs``
+    named like the two new ones are replaced.
     """
     text = F.col("doc").getField(text_column)
     whole = docs.select(F.struct("*").alias("doc")).select(
@@ -52,9 +53,9 @@ def drop_recurring_lines(docs: DataFrame, id_column: str = "doc_id", text_column
     kept = F.filter(F.split(text, "\n"), lambda _, at: ~F.array_contains("cut", at))
     return joined.select(
         *[F.when(F.col("cut").isNull(), text).otherwise(F.array_join(kept, "\n")).alias(c) if c == text_column
-          else F.col("doc").getField(c).alias(c) for c in docs.columns],
-        F.coalesce(F.size(F.split(text, "\n")), F.lit(0)).alias("n_lines"),
-        F.coalesce(F.size("cut"), F.lit(0)).alias("n_dropped"))
+          else F.col("doc").getField(c).alias(c) for c in docs.columns if c not in ("n_lines", "n_dropped")],
+        F.when(text.isNull(), 0).otherwise(F.size(F.split(text, "\n"))).alias("n_lines"),
+        F.when(F.col("cut").isNull(), 0).otherwise(F.size("cut")).alias("n_dropped"))
 
 
 def _masked(line: Column) -> Column:

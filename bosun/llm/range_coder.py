@@ -67,7 +67,8 @@ def decode(coded: dict, first: int = 0, last: int | None = None) -> np.ndarray:
     """Ids of blocks ``first`` to ``last`` (exclusive; all by default), checked against their checksums."""
     symbols, freq = np.frombuffer(coded["symbols"], "<u4"), np.frombuffer(coded["freqs"], "<u4").astype(np.uint64)
     base = np.cumsum(freq) - freq
-    slots = np.repeat(np.arange(len(freq)), freq.astype(np.int64))
+    slots = np.zeros(1 << coded["bits"], np.int64)  # unused slots turn up only in damaged blocks
+    slots[:int(freq.sum())] = np.repeat(np.arange(len(freq)), freq.astype(np.int64))
     sizes = np.frombuffer(coded["block_words"], "<u4").astype(np.int64)
     at = (np.cumsum(sizes) - sizes)[first:last]
     state = np.frombuffer(coded["states"], "<u8")[first:last].astype(np.uint64)
@@ -79,7 +80,7 @@ def decode(coded: dict, first: int = 0, last: int | None = None) -> np.ndarray:
         out[step] = found = slots[slot.astype(np.int64)]
         state = freq[found] * (state >> scale) + slot - base[found]
         low = state < _LOW
-        state = np.where(low, state << _32 | words[at], state)
+        state = np.where(low, state << _32 | words[np.minimum(at, len(words) - 1)], state)
         at += low
     ids = symbols[out.T.reshape(-1)][:coded["n_ids"] - first * BLOCK_TOKENS]
     sums = np.frombuffer(coded["block_crc32"], "<u4")[first:last]

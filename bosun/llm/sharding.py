@@ -33,8 +33,10 @@ def shard_records(records: DataFrame, key: str, size: str, shards: int) -> DataF
 
     Shards differ in total ``size`` by about the largest record. ``size`` must not
     be negative; NULL counts as 0. NULL keys form the first stretch. All columns
-    of ``records`` are carried through a shuffle, so select what is needed first.
+    of ``records`` are carried through a shuffle, so select what is needed first;
+    its own columns named ``shard`` or ``slot`` are replaced.
     """
+    carried = [f"record.`{c}`" for c in records.columns if c not in ("shard", "slot")]
     rows = written(records.select(F.struct(F.col(key).alias("k"), F.monotonically_increasing_id().alias("n")).alias("at"),
                                   F.coalesce(F.col(size), F.lit(0)).cast("long").alias("size"),
                                   F.struct("*").alias("record")), "shard-input")
@@ -57,7 +59,7 @@ def shard_records(records: DataFrame, key: str, size: str, shards: int) -> DataF
 
     firsts = dict(placed.groupBy("shard").agg(F.min("place")).collect())
     slots = _longs([firsts.get(i, 0) for i in range(shards)])
-    return placed.select("record.*", "shard", (F.col("place") - F.element_at(slots, F.col("shard") + 1)).alias("slot"))
+    return placed.select(*carried, "shard", (F.col("place") - F.element_at(slots, F.col("shard") + 1)).alias("slot"))
 
 
 def _cut(rows: DataFrame, total: int, ranges: int) -> tuple[list[Column], list[tuple[int, int]]]:
