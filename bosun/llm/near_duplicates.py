@@ -34,6 +34,8 @@ from bosun.llm.words import Memory
 BAND_GROWTH = 1.5
 # Documents that one task multiplies with one another.
 BLOCK_ROWS = 1024
+# One row in so many speaks for its block when blocks of one family are compared.
+PICKED = 16
 _A, _B = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 _S1, _S2 = np.uint64(32), np.uint64(29)
 
@@ -174,8 +176,8 @@ def _across_blocks(sets: DataFrame, links: DataFrame, percent: int, block_rows:
     while picked.where("blocks > 1").take(1):
         picked = written(
             picked.withColumn("pick", F.xxhash64("row", F.lit(level)))
-            .where(F.abs(F.pmod("pick", F.lit(block_rows))) < 16)
-            .withColumn("blocks", F.ceil(F.col("blocks") * 16 / block_rows))
+            .where(F.pmod("pick", F.lit(PICKED)) == 0)
+            .withColumn("blocks", F.ceil(F.col("blocks") / PICKED))
             .withColumn("block", F.pmod(F.xxhash64("row"), F.col("blocks"))).drop("pick"), "picked-rows")
         links = links.union(_multiply(picked.withColumn("cell", F.struct("family", "block", F.lit(-level).cast("long").alias("stray"))), percent))
         level += 1
