@@ -145,7 +145,8 @@ def _describe(words: int, percent: int, batches):
 def _links(texts: DataFrame, rows: DataFrame, words: int, percent: int, block_rows: int) -> DataFrame:
     """Links (``a``, ``b``) between rows of the matrix that give its components."""
     one = written(rows.where("size(parts) > 0").groupBy("row").agg(F.min("id").alias("one")), "distinct-rows")
-    distinct = rows.join(one, (rows["row"] == one["row"]) & F.col("id").eqNullSafe(F.col("one"))).select(rows["row"], "parts")
+    # Both sides grow with the corpus, so neither is ever broadcast.
+    distinct = rows.join(one.hint("merge"), (rows["row"] == one["row"]) & F.col("id").eqNullSafe(F.col("one"))).select(rows["row"], "parts")
     # The first row of each part stands for it; a running window holds one row at a time.
     meets = (distinct.select("row", F.explode("parts").alias("part"))
              .selectExpr("row AS a", "first(row) OVER (PARTITION BY part ORDER BY row) AS b").where("a != b").distinct())
@@ -155,7 +156,7 @@ def _links(texts: DataFrame, rows: DataFrame, words: int, percent: int, block_ro
 
     members = one.join(families, "row").select("one").distinct()
     held = texts.join(members.hint("merge"), F.col("id").eqNullSafe(F.col("one")), "left_semi")
-    sets = (held.mapInArrow(partial(_sets, words), "row long, shingles binary").join(families, "row").dropDuplicates(["row"])
+    sets = (held.mapInArrow(partial(_sets, words), "row long, shingles binary").join(families.hint("merge"), "row").dropDuplicates(["row"])
             .withColumn("block", F.pmod(F.xxhash64("row"), F.col("blocks"))))
     sets = written(sets, "family-sets")
     links = written(_multiply(sets.withColumn("cell", F.struct("family", "block", F.lit(0).cast("long").alias("stray"))), percent),
