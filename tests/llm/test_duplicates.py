@@ -70,7 +70,7 @@ def test_near_duplicates_of_odd_and_empty_tables(spark):
 def test_runs_merge_in_order():
     random, runs, everything = seeded(4), [], []
     for size in (1, 40, 7, 90, 33):
-        keys = sorted({bytes(random.choice([65, 66], KEY - 2)) + b"zz" for _ in range(size)} | {b"A" * KEY})
+        keys = sorted({bytes(random.choice([65, 66], KEY - 2).tolist()) + b"zz" for _ in range(size)} | {b"A" * KEY})
         shared = [0] + [next((i for i in range(KEY) if a[i] != b[i]), KEY) for a, b in zip(keys, keys[1:])]
         runs.append((keys, bytes(shared)))
         everything += keys
