@@ -10,15 +10,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bosun.operators.pairs import group_pairs
 from bosun.operators.profile import PERCENTILE_FRACTIONS
 
 # percentile_approx accuracy: rank error at most 1/ACCURACY of the row count.
 QUANTILE_ACCURACY = 10_000
-# Relative standard deviation of the HyperLogLog++ distinct counts.
-DISTINCT_RSD = 0.01
-# Groups estimated at or below this many buyers are counted exactly.
-EXACT_BELOW = 1_000
+# Hashed values that a distinct-count sketch holds, as a power of two.
+SKETCH_LOG_ENTRIES = 14
 
 
 def approx_quantiles(df: DataFrame, value_col: str = "total",
@@ -31,55 +28,13 @@ def approx_quantiles(df: DataFrame, value_col: str = "total",
     return df.agg(sketch).select(*[F.col("q")[i].alias(n) for i, n in enumerate(names)])
 
 
-def approx_distinct_buyers(named_sales: DataFrame, rsd: float = DISTINCT_RSD,
-                           exact_below: int = EXACT_BELOW) -> DataFrame:
-    """Distinct customers per product name: a HyperLogLog++ estimate, exact for small counts.
+def approx_distinct_buyers(named_sales: DataFrame, log_entries: int = SKETCH_LOG_ENTRIES) -> DataFrame:
+    """Distinct customers per product name from one theta sketch per product.
 
-    The estimate needs no shuffle of distinct pairs; products whose estimate is
-    at most ``exact_below`` are recounted exactly over their own rows, which
-    keeps small counts exact at a cost bounded by ``exact_below`` per product.
+    A sketch holds up to 2^log_entries hashed customers and is exact until it is
+    full; beyond that its standard error is about 1 / sqrt(2^log_entries). Partial
+    sketches merge, so distinct pairs are never shuffled.
     """
-    rows = (named_sales.where(F.col("customer_id").isNotNull() & F.col("product").isNotNull())
-            .select("product", "customer_id"))
-    estimates = rows.groupBy("product").agg(F.approx_count_distinct("customer_id", rsd).alias("estimate"))
-    small = estimates.where(F.col("estimate") <= exact_below).select("product")
-    exact = (rows.join(small, "product", "left_semi").distinct()
-             .groupBy("product").agg(F.count(F.lit(1)).alias("exact")))
-    return (estimates.join(exact, "product", "left")
-            .select("product", F.coalesce(F.col("exact"), F.col("estimate")).cast("bigint").alias("buyers")))
-
-
-def minhash_signatures(pairs: DataFrame, num_hashes: int) -> DataFrame:
-    """Per product: buyer count and ``num_hashes`` MinHash values of its buyer set, in one aggregate."""
-    mins = [F.min(F.xxhash64(F.col("customer_id"), F.lit(seed))) for seed in range(num_hashes)]
-    return pairs.groupBy("product").agg(F.count(F.lit(1)).alias("buyers"), F.array(*mins).alias("sig"))
-
-
-def approx_item_similarity(pairs: DataFrame, num_hashes: int = 128, bands: int = 64) -> DataFrame:
-    """Estimated cosine similarity for product pairs found by MinHash locality-sensitive hashing.
-
-    Products whose signatures agree on every row of some band become
-    candidates (pairs with Jaccard J are found with probability
-    1 - (1 - J^r)^bands, r = num_hashes / bands). For a candidate, J is estimated
-    from the share of agreeing MinHash values, the co-buyer count from
-    J / (1 + J) * (buyers_a + buyers_b), and cosine from that count. Cost grows
-    with the pairs times ``num_hashes`` plus the candidates, not with the
-    squared basket sizes of heavy customers.
-    """
-    rows = num_hashes // bands
-    sig = minhash_signatures(pairs, num_hashes)
-    banded = sig.select("product", F.posexplode(F.array(*[
-        F.xxhash64(F.slice("sig", b * rows + 1, rows)) for b in range(bands)])).alias("band", "bucket"))
-    candidates = group_pairs(banded, ["band", "bucket"], "product").select("a", "b").distinct()
-    sa = sig.select(F.col("product").alias("a"), F.col("buyers").alias("na"), F.col("sig").alias("sa"))
-    sb = sig.select(F.col("product").alias("b"), F.col("buyers").alias("nb"), F.col("sig").alias("sb"))
-    agree = F.aggregate(F.zip_with("sa", "sb", lambda x, y: F.when(x == y, 1).otherwise(0)),
-                        F.lit(0), lambda acc, x: acc + x)
-    jaccard = agree / F.lit(float(num_hashes))
-    co = jaccard / (1 + jaccard) * (F.col("na") + F.col("nb"))
-    scored = (candidates.join(sa, "a").join(sb, "b")
-              .select("a", "b", (co / F.sqrt(F.col("na") * F.col("nb"))).alias("similarity"))
-              .where(F.col("similarity") > 0))
-    return (scored.select(F.col("a").alias("product"), F.col("b").alias("other_product"), "similarity")
-            .unionByName(scored.select(F.col("b").alias("product"), F.col("a").alias("other_product"),
-                                       "similarity")))
+    rows = named_sales.where(F.col("customer_id").isNotNull() & F.col("product").isNotNull())
+    sketch = F.theta_sketch_agg("customer_id", log_entries)
+    return rows.groupBy("product").agg(F.theta_sketch_estimate(sketch).cast("bigint").alias("buyers"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bosun.operators import approx, recommend
+from bosun.operators import approx
 from bosun.plans.common import named_sales
 from bosun.sources.tables import RetailTables
 
@@ -15,7 +15,3 @@ def approx_order_value_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_distinct_buyers(spark: SparkSession, folder: str) -> DataFrame:
     return approx.approx_distinct_buyers(named_sales(RetailTables(spark, folder)))
-
-
-def approx_item_similarity(spark: SparkSession, folder: str) -> DataFrame:
-    return approx.approx_item_similarity(recommend.purchase_pairs(named_sales(RetailTables(spark, folder))))

@@ -6,18 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from bosun.operators import quality
 from bosun.session import warehouse_path
-from bosun.sources.sinks import replace_table
+from bosun.sources.sinks import publish_tables
 from bosun.sources.tables import RetailTables
 
 
 def quarantine_invalid_lines(spark: SparkSession, folder: str, published: str | None = None) -> DataFrame:
     """Store clean lines and quarantined lines (with reasons) as tables; return the quarantine."""
     t = RetailTables(spark, folder)
-    published = (published or warehouse_path(spark, "bosun", "quality")).rstrip("/")
+    published = published or warehouse_path(spark, "bosun", "quality")
     failures = quality.line_failures(t.order_lines, t.shop_orders, t.product_variants)
     clean, quarantined = quality.split_lines(failures, t.order_lines.columns)
-    replace_table(clean, f"{published}/order_lines_clean", view="order_lines_clean")
-    return replace_table(quarantined, f"{published}/order_lines_quarantine", view="order_lines_quarantine")
+    return publish_tables(spark, {"order_lines_clean": clean, "order_lines_quarantine": quarantined},
+                          published)["order_lines_quarantine"]
 
 
 def attribute_value_conformance(spark: SparkSession, folder: str) -> DataFrame:

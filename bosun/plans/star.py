@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from bosun.operators import star
 from bosun.plans.common import SALES_CTES_SQL, sales
+from bosun.session import warehouse_path
+from bosun.sources.sinks import publish_table
 from bosun.sources.tables import RetailTables
 
 
 def fact_sales(spark: SparkSession, folder: str) -> DataFrame:
-    """Sales fact, also exposed to SQL and the dashboard as the view ``fact_sales``."""
-    fact = sales(RetailTables(spark, folder))
-    fact.createOrReplaceTempView("fact_sales")
-    return fact
+    """Store the sales fact, which any session then reads as ``fact_sales``, and return it."""
+    return publish_table(sales(RetailTables(spark, folder)), "fact_sales", warehouse_path(spark, "bosun", "star"))
 
 
 def dim_products(spark: SparkSession, folder: str) -> DataFrame:

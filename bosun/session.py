@@ -7,7 +7,7 @@ rely on (ANSI arithmetic, adaptive execution with skew-join splitting), and
 
 from __future__ import annotations
 
-import os
+import re
 
 from pyspark.sql import SparkSession
 
@@ -22,12 +22,13 @@ RECOMMENDED_CONF = {
 }
 
 
-def build_session(master: str = "local[*]", app_name: str = "bosun", shuffle_partitions: int = 8,
+def build_session(master: str = "local[*]", app_name: str = "bosun", shuffle_partitions: int | None = None,
                   extra: dict | None = None) -> SparkSession:
-    """Create (or reuse) a session with the recommended settings."""
+    """Create (or reuse) a session with the recommended settings; shuffle partitions stay the cluster's unless given."""
     builder = SparkSession.builder.master(master).appName(app_name)
     conf = dict(RECOMMENDED_CONF)
-    conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    if shuffle_partitions is not None:
+        conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra or {})
     for key, value in conf.items():
         builder = builder.config(key, value)
@@ -37,20 +38,19 @@ def build_session(master: str = "local[*]", app_name: str = "bosun", shuffle_par
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared checkpoint folder the cluster names; one under the warehouse if none is set."""
-    current = spark.sparkContext.getCheckpointDir()
-    if current:
-        return current
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured:
-        configured = warehouse_path(spark, "_checkpoints")
-    spark.sparkContext.setCheckpointDir(configured)
-    return spark.sparkContext.getCheckpointDir() or configured
+    """The shared checkpoint folder that the cluster names in ``spark.checkpoint.dir``.
+
+    On one machine, where every folder is shared, one under the warehouse serves if none is set.
+    """
+    context = spark.sparkContext
+    if not context.getCheckpointDir():
+        configured = spark.conf.get("spark.checkpoint.dir", None)
+        if not configured and not re.fullmatch(r"local(\[.*\])?", context.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+        context.setCheckpointDir(configured or warehouse_path(spark, "_checkpoints"))
+    return context.getCheckpointDir()
 
 
 def warehouse_path(spark: SparkSession, *parts: str) -> str:
     """A location under the session's warehouse folder, the shared home of stored tables."""
-    root = spark.conf.get("spark.sql.warehouse.dir")
-    if root.startswith("file:"):
-        root = root[len("file:"):]
-    return os.path.join(root, *parts) if "://" not in root else "/".join([root.rstrip("/"), *parts])
+    return "/".join([spark.conf.get("spark.sql.warehouse.dir").rstrip("/"), *parts])

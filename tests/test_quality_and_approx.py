@@ -4,8 +4,12 @@ import math
 import os
 import random
 
+import pytest
+from pyspark.sql import functions as F
+
 from bosun.operators import approx, quality
 from bosun.plans import ingest, refresh
+from bosun.sources.sinks import publish_tables
 from tests import builders as b
 from tests.conftest import data_dir
 
@@ -49,10 +53,27 @@ def test_approx_quantiles_within_rank_error(spark):
 
 
 def test_distinct_buyers_exact_when_small(spark):
-    rows = [(c, "small") for c in range(60)] * 3 + [(c, "big") for c in range(3000)]
+    rows = [(c, "small") for c in range(100)] * 3 + [(c, "big") for c in range(60_000)]
     sales = spark.createDataFrame(rows, "customer_id bigint, product string")
-    got = {r["product"]: r["buyers"] for r in approx.approx_distinct_buyers(sales, exact_below=100).collect()}
-    assert got["small"] == 60 and abs(got["big"] - 3000) <= 0.05 * 3000
+    got = {r["product"]: r["buyers"] for r in approx.approx_distinct_buyers(sales).collect()}
+    assert got["small"] == 100 and abs(got["big"] - 60_000) <= 0.05 * 60_000
+
+
+def test_published_tables_change_together_and_are_read_by_name(spark, tmp_folder):
+    names = ["first_output", "second_output"]
+
+    def outputs(n, divisor):
+        return {name: spark.range(n).select((F.lit(10) / (F.col("id") - divisor)).alias("v")) for name in names}
+
+    other = spark.newSession()
+    publish_tables(spark, outputs(3, 7), tmp_folder)
+    assert [other.table(name).count() for name in names] == [3, 3]
+    broken = outputs(5, 7) | {"second_output": outputs(5, 2)["second_output"]}
+    with pytest.raises(Exception, match="DIVIDE_BY_ZERO"):
+        publish_tables(spark, broken, tmp_folder)
+    assert [other.table(name).count() for name in names] == [3, 3]
+    publish_tables(spark, outputs(5, 7), tmp_folder)
+    assert [other.table(name).count() for name in names] == [5, 5]
 
 
 def test_refresh_twice_gives_same_counts_and_bound_query(spark, tmp_folder):
@@ -64,21 +85,3 @@ def test_refresh_twice_gives_same_counts_and_bound_query(spark, tmp_folder):
     assert models == sorted(tuple(r) for r in refresh.export_model_results(spark, folder, tmp_folder).collect())
     evil = "pos' OR '1'='1"
     assert ingest.query_tables(spark, folder, ingest.ORDERS_BY_STATUS_SQL, {"channel": evil}).count() == 0
-
-
-def test_minhash_similarity_finds_similar_pairs_with_small_error(spark):
-    from bosun.operators import recommend
-    rnd = random.Random(11)
-    base = set(range(0, 400))
-    buyers = {f"twin{i}": {c for c in base if rnd.random() < 0.9} | {1000 + i} for i in range(4)}
-    buyers.update({f"solo{i}": {2000 + 50 * i + j for j in range(40)} for i in range(4)})
-    pairs = spark.createDataFrame([(c, p) for p, cs in buyers.items() for c in cs],
-                                  "customer_id bigint, product string")
-    exact = {(r["product"], r["other_product"]): r["similarity"]
-             for r in recommend.item_similarity(pairs).collect()}
-    estimated = {(r["product"], r["other_product"]): r["similarity"]
-                 for r in approx.approx_item_similarity(pairs).collect()}
-    similar = [k for k, v in exact.items() if v >= 0.8]
-    assert similar and all(k in estimated for k in similar)
-    assert all(abs(estimated[k] - exact[k]) < 0.1 for k in similar)
-    assert not any(k[0].startswith("solo") or k[1].startswith("solo") for k in estimated)
