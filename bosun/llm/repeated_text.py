@@ -16,6 +16,8 @@ don't, as at both ends of a copied passage, windows are compared one by one.
 
 from __future__ import annotations
 
+import hashlib
+
 import numpy as np
 import pyarrow as pa
 import zstandard
@@ -29,6 +31,8 @@ ANCHOR = 32
 KEY = ANCHOR + 8
 RUN_SEGMENTS = 200_000
 RANGE_BYTES = 16 << 20
+# Segments with one anchor that are compared in one task; more are compared window by window across tasks.
+COMPARED_TOGETHER = 5_000
 _SLICE = 1 << 20
 _SAMPLED_DOCS, _SAMPLED_KEYS = 4096, 16
 _ODD, _BASE = np.uint64(0x9E3779B97F4A7C15), np.uint64(0x100000001B3)
@@ -51,8 +55,8 @@ def remove_repeated_text(docs: DataFrame, length: int = 100, id_column: str = "d
         raise ValueError(f"length must be at least {2 * ANCHOR}")
     texts = docs.select(F.col(id_column).cast("long").alias("id"), F.coalesce(text_column, F.lit("")).alias("text"))
     found = _sorted_segments(texts, length)
-    whole = found.where("NOT compare").select("doc", "lo", "span")
-    marks = whole.unionByName(_compared_windows(texts, found.where("compare"), length))
+    whole = found.where("anchor IS NULL").select("doc", "lo", "span")
+    marks = whole.unionByName(_shared_windows(texts, found.where("anchor IS NOT NULL"), length))
     marks = marks.groupBy("doc").agg(F.collect_list("lo").alias("lo"), F.collect_list("span").alias("span"))
     joined = texts.join(marks.hint("merge"), _doc(F.col("id")) == F.col("doc"), "left").select("id", "text", "lo", "span")
     id_type = docs.schema[id_column].dataType.simpleString()
@@ -128,7 +132,7 @@ def _text_segments(doc: int, text: str, length: int):
 
 
 def _sorted_segments(texts: DataFrame, length: int) -> DataFrame:
-    """Segments that start earlier elsewhere, and (``compare``) those that may share windows with others."""
+    """Segments that start earlier elsewhere, and, with an ``anchor``, those that may share windows with others."""
     spark = texts.sparkSession
     size, count = texts.agg(F.sum(F.octet_length("text")), F.count("*")).first()
     ranges = max(int(spark.conf.get("spark.sql.shuffle.partitions")), (size or 0) // RANGE_BYTES)
@@ -142,7 +146,7 @@ def _sorted_segments(texts: DataFrame, length: int) -> DataFrame:
     def merge(part: pa.Table) -> pa.Table:
         return _merged(part, splitters)
 
-    return written(runs.groupBy("range").applyInArrow(merge, "doc long, lo long, span long, compare boolean"),
+    return written(runs.groupBy("range").applyInArrow(merge, "doc long, lo long, span long, anchor long"),
                    "repeated-segments")
 
 
@@ -279,7 +283,7 @@ def merge_runs(runs: list[tuple[list[bytes], bytes]]) -> tuple[list[int], list[i
 def _merged(part: pa.Table, splitters: list[bytes]) -> pa.Table:
     coded = np.array([len(x) > 0 for x in part.column("lcps").to_pylist()])
     done, part = _unpacked(part.filter(pa.array(~coded))), part.filter(pa.array(coded))
-    rows, compare = np.empty(0, _SEGMENT), np.empty(0, bool)
+    rows, compare, anchors = np.empty(0, _SEGMENT), np.empty(0, bool), np.empty(0, np.int64)
     if len(part):
         lcps = part.column("lcps").to_pylist()
         runs = [(_heads(front, zstandard.decompress(tails)), front) for front, tails in zip(lcps, part.column("tails").to_pylist())]
@@ -303,37 +307,84 @@ def _merged(part: pa.Table, splitters: list[bytes]) -> pa.Table:
             related |= (context > 0) & (many[which] > 1)
         compare = np.zeros(len(rows), bool)
         compare[np.flatnonzero(first)[related]] = True
+        heads = np.flatnonzero(shared < ANCHOR)
+        names = np.array([hash_of_anchor(runs[run[i]][0][place[i]]) for i in heads], np.int64)
         keep = compare | ~first
-        rows, compare = rows[keep], compare[keep]
-    rows, compare = np.concatenate([done, rows]), np.concatenate([np.zeros(len(done), bool), compare])
-    return pa.table({name: pa.array(np.ascontiguousarray(rows[name])) for name in ("doc", "lo", "span")} | {"compare": pa.array(compare)})
-
-
-def _compared_windows(texts: DataFrame, segments_: DataFrame, length: int) -> DataFrame:
-    """Windows of the given segments that also start earlier."""
-    wanted = segments_.groupBy("doc").agg(F.collect_list("lo").alias("lo"), F.collect_list("span").alias("span"))
-    held = texts.join(wanted.hint("merge"), _doc(F.col("id")) == F.col("doc")).select("doc", "text", "lo", "span")
-    windows = (held.mapInArrow(_window_hashes(length), "a long, b long, doc long, lo long")
+        rows, compare, anchors = rows[keep], compare[keep], names[anchor - 1][keep]
+    blank = np.concatenate([np.ones(len(done), bool), ~compare])
+    rows, anchors = np.concatenate([done, rows]), np.concatenate([np.zeros(len(done), np.int64), anchors])
+    return pa.table({name: pa.array(np.ascontiguousarray(rows[name])) for name in ("doc", "lo", "span")}
+                    | {"anchor": pa.array(anchors, mask=blank)})
+
+
+def hash_of_anchor(key: bytes) -> int:
+    return int.from_bytes(hashlib.blake2b(key[:ANCHOR], digest_size=8).digest(), signed=True)
+
+
+def _shared_windows(texts: DataFrame, segments_: DataFrame, length: int) -> DataFrame:
+    """Windows of the given segments that also start earlier, as segments of one window or more."""
+    many = segments_.groupBy("anchor").count().where(F.col("count") > COMPARED_TOGETHER).select("anchor", F.lit(True).alias("many"))
+    wanted = (segments_.join(many, "anchor", "left").groupBy("doc")
+              .agg(F.collect_list(F.struct("anchor", "lo", "span", F.coalesce("many", F.lit(False)).alias("many"))).alias("parts")))
+    held = texts.join(wanted.hint("merge"), _doc(F.col("id")) == F.col("doc")).select("doc", "text", "parts")
+    pieces = written(held.mapInArrow(_pieces(length), "anchor long, doc long, lo long, span long, many boolean, piece binary"), "segment-texts")
+
+    def compare(group: pa.Table) -> pa.Table:
+        hashes = [_hashes_of_windows(piece.as_py(), length) for piece in group.column("piece")]
+        sizes = [len(a) for a, _ in hashes]
+        a, b = (np.concatenate(side) for side in zip(*hashes))
+        doc = np.repeat(group.column("doc").to_numpy(), sizes)
+        lo = np.repeat(group.column("lo").to_numpy(), sizes) + np.concatenate([np.arange(n) for n in sizes])
+        order = np.lexsort((lo, doc, b, a))
+        again = order[1:][(a[order][1:] == a[order][:-1]) & (b[order][1:] == b[order][:-1])]
+        return pa.table({"doc": doc[again], "lo": lo[again], "span": np.zeros(len(again), np.int64)})
+
+    schema = "doc long, lo long, span long"
+    together = pieces.where("NOT many").select("anchor", "doc", "lo", "piece").groupBy("anchor").applyInArrow(compare, schema)
+    return together.unionByName(_windows_across_tasks(pieces.where("many"), length))
+
+
+def _windows_across_tasks(pieces: DataFrame, length: int) -> DataFrame:
+    windows = (pieces.select("doc", "lo", "piece").mapInArrow(_window_hashes(length), "a long, b long, doc long, lo long")
                .withColumn("place", (F.col("doc").cast("decimal(20,0)") * F.lit(1 << 40).cast("decimal(13,0)") + F.col("lo")).cast("decimal(38,0)")))
-    windows = written(windows, "window-hashes")
     firsts = written(windows.groupBy("a", "b").agg(F.min("place").alias("first"), F.max("place").alias("last"))
                      .where("first < last").select("a", "b", "first"), "first-windows")
     return windows.join(firsts, ["a", "b"]).where("place > first").select("doc", "lo", F.lit(0).cast("long").alias("span"))
 
 
+def _pieces(length: int):
+    """The bytes of each wanted segment."""
+    def cut(batches):
+        for batch in batches:
+            rows = []
+            for doc, text, parts in zip(*batch.columns):
+                data = text.as_py().encode()
+                rows += [(p["anchor"], doc.as_py(), p["lo"], p["span"], p["many"], data[p["lo"]:p["lo"] + p["span"] + length])
+                         for p in parts.as_py()]
+            kinds = [pa.int64()] * 4 + [pa.bool_(), pa.binary()]
+            if rows:
+                yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)],
+                                                 ["anchor", "doc", "lo", "span", "many", "piece"])
+
+    return cut
+
+
+def _hashes_of_windows(piece: bytes, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Two independent hashes of every window of a segment."""
+    found = anchor_hashes(np.frombuffer(piece, np.uint8))
+    at = np.arange(len(piece) - length + 1)
+    size = np.full(len(at), length)
+    return _covering(found, at, size, length), _mixed(_covering(found * _ODD, at, size, length))
+
+
 def _window_hashes(length: int):
     def hashes(batches):
         for batch in batches:
-            for doc, text, los, spans in zip(*batch.columns):
-                data = np.frombuffer(text.as_py().encode(), np.uint8)
-                for lo, span in zip(los.as_py(), spans.as_py()):
-                    found = anchor_hashes(data[lo:lo + span + length])
-                    at = np.arange(span + 1)
-                    a = _covering(found, at, np.full(span + 1, length), length)
-                    b = _mixed(_covering(found * _ODD, at, np.full(span + 1, length), length))
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(a.view(np.int64)), pa.array(b.view(np.int64)),
-                         pa.array(np.full(span + 1, doc.as_py())), pa.array(at + lo)], ["a", "b", "doc", "lo"])
+            for doc, lo, piece in zip(*batch.columns):
+                a, b = _hashes_of_windows(piece.as_py(), length)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(a.view(np.int64)), pa.array(b.view(np.int64)), pa.array(np.full(len(a), doc.as_py())),
+                     pa.array(np.arange(len(a)) + lo.as_py())], ["a", "b", "doc", "lo"])
 
     return hashes
 
