@@ -8,9 +8,10 @@ Two sets of sizes a and b with similarity t differ in at most (a+b)(1-t)/(1+t)
 n-grams. Columns are dealt into more parts than that by their hash, so similar
 documents agree in some whole part. Documents that share such a part form a
 family; within a family the product is accumulated and pairs below the overlap
-that their sizes demand are dropped. No link is lost, whatever the order or
-frequency of n-grams, and a phrase that half of all documents hold pairs none of
-them, since it fills no part alone.
+that their sizes demand are dropped. No link is lost, whatever the frequency of
+n-grams. The most frequent ones are left out of the parts, which cannot make two
+similar sets differ in more places, so a phrase that half of all documents hold
+doesn't draw them into one family.
 
 Equal sets are one row from the start, so a text copied a million times costs as
 much as one.
@@ -32,6 +33,9 @@ from bosun.llm.words import Memory
 
 # Sizes within one band are split into the same parts; the next band starts this much higher.
 BAND_GROWTH = 1.5
+# N-grams left out of the parts at most; how many are doesn't change the result.
+FREQUENT = 50_000
+_FREQUENT_IN_BATCH = 8
 # Documents that one task multiplies with one another.
 BLOCK_ROWS = 1024
 # One row in so many speaks for its block when blocks of one family are compared.
@@ -55,7 +59,7 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80, id
         raise ValueError("percent must lie between 67 and 100")
     id_type = docs.schema[id_column].dataType.simpleString()
     texts = docs.select(F.col(id_column).alias("id"), F.coalesce(text_column, F.lit("")).alias("text"))
-    rows = written(texts.mapInArrow(partial(_describe, words, percent), f"id {id_type}, n long, row long, parts array<long>"),
+    rows = written(texts.mapInArrow(partial(_describe, words, percent, _frequent(texts, words)), f"id {id_type}, n long, row long, parts array<long>"),
                    "shingle-parts")
     links = _links(texts, rows, words, percent, block_rows)
 
@@ -105,18 +109,36 @@ def _bands(size: int, percent: int):
         number, low = number + 1, high
 
 
-def _parts(found: np.ndarray, percent: int) -> np.ndarray:
+def _frequent(texts: DataFrame, words: int) -> np.ndarray:
+    """Sorted hashes of the n-grams that most documents hold, as far as they recur near one another."""
+    counted = texts.select("text").mapInArrow(partial(_count, words), "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
+    most = counted.orderBy(F.desc("n"), "shingle").limit(FREQUENT).collect()
+    return np.sort(np.array([r["shingle"] for r in most], np.int64).view(np.uint64))
+
+
+def _count(words: int, batches):
+    memory = Memory(xxhash.xxh3_64_intdigest)
+    for batch in batches:
+        found = [shingles(text.as_py(), words, memory) for text in batch.column("text")]
+        values, counts = np.unique(np.concatenate(found), return_counts=True) if found else (np.zeros(0, np.uint64), np.zeros(0, np.int64))
+        often = counts >= _FREQUENT_IN_BATCH
+        yield pa.RecordBatch.from_arrays([pa.array(values[often].view(np.int64)), pa.array(counts[often])], ["shingle", "n"])
+
+
+def _parts(found: np.ndarray, percent: int, frequent: np.ndarray) -> np.ndarray:
     """Hashes of the set's parts; two sets that can be linked have one in common.
 
     There are two parts more than n-grams that may differ, so two parts agree.
     Empty parts say nothing and are left out. Where two or more are empty, the
     smallest n-grams that any similar set must share one of are added.
     """
-    out = []
+    out, rare = [], found
+    if len(frequent):
+        rare = found[frequent[np.minimum(np.searchsorted(frequent, found), len(frequent) - 1)] != found]
     for band, parts in _bands(len(found), percent):
-        part = (found % np.uint64(parts)).astype(np.int64)
+        part = (rare % np.uint64(parts)).astype(np.int64)
         sums = np.zeros(parts, np.uint64)
-        np.add.at(sums, part, _mixed(found * _A))
+        np.add.at(sums, part, _mixed(rare * _A))
         filled = np.bincount(part, minlength=parts) > 0
         salt = np.arange(parts, dtype=np.uint64) + np.uint64(band << 32)
         out.append(_mixed(sums + _mixed(salt * _A))[filled])
@@ -126,7 +148,7 @@ def _parts(found: np.ndarray, percent: int) -> np.ndarray:
     return np.concatenate(out) if out else np.zeros(0, np.uint64)
 
 
-def _describe(words: int, percent: int, batches):
+def _describe(words: int, percent: int, frequent: np.ndarray, batches):
     memory = Memory(xxhash.xxh3_64_intdigest)
     for batch in batches:
         sizes, keys, parts = [], [], []
@@ -134,7 +156,7 @@ def _describe(words: int, percent: int, batches):
             found = shingles(text.as_py(), words, memory)
             sizes.append(len(found))
             keys.append(_row_key(found) if len(found) else None)
-            parts.append(_parts(found, percent).astype(np.int64))
+            parts.append(_parts(found, percent, frequent).astype(np.int64))
         offsets = np.cumsum([0, *map(len, parts)]).astype(np.int32)
         values = np.concatenate(parts) if parts else np.zeros(0, np.int64)
         yield pa.RecordBatch.from_arrays(
