@@ -12,6 +12,9 @@ ERP_TABLES = (
     "locations", "customers", "addresses", "attributes", "variant_attribute_values",
 )
 
+# Counts of stock and goods taken back, which come in exports of their own.
+RETURN_TABLES = ("stock_levels", "returns", "return_items")
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read ``<folder>/<name>.parquet``; Catalyst prunes columns and pushes filters into the scan."""

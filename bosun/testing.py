@@ -11,10 +11,10 @@ import duckdb
 import pandas as pd
 from pyspark.sql import DataFrame
 
-from bosun.sources.tables import ERP_TABLES
+from bosun.sources.tables import ERP_TABLES, RETURN_TABLES
 
 
-def duckdb_result(sql: str, folder: str, tables=ERP_TABLES) -> pd.DataFrame:
+def duckdb_result(sql: str, folder: str, tables=(*ERP_TABLES, *RETURN_TABLES)) -> pd.DataFrame:
     """Run ``sql`` in a private DuckDB connection with each table registered as a view."""
     con = duckdb.connect()
     for name in tables:
