@@ -49,3 +49,14 @@ def test_link_integrity(spark):
 def test_null_counts_one_row_per_column(spark):
     df = spark.createDataFrame([(1, None, ""), (None, None, "a")], "a bigint, b string, c string")
     assert {r["column"]: r["nulls"] for r in profile.null_counts(df).collect()} == {"a": 1, "b": 2, "c": 0}
+
+
+def test_percentiles_with_one_value_in_a_third_of_the_rows(spark):
+    values = sorted([7.5] * 200 + [float(i % 97) / 3 for i in range(400)])
+    df = spark.createDataFrame([(v,) for v in values], "v double").repartition(5)
+    got = exact_percentiles(df, "v", [0.0, 0.25, 0.5, 0.99, 1.0])["percentiles"]
+    for f, found in zip([0.0, 0.25, 0.5, 0.99, 1.0], got):
+        at = f * (len(values) - 1)
+        low = int(at)
+        high = min(low + 1, len(values) - 1)
+        assert found == pytest.approx(values[low] + (at - low) * (values[high] - values[low]))
