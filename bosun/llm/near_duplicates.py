@@ -36,6 +36,8 @@ BAND_GROWTH = 1.5
 BLOCK_ROWS = 1024
 # One row in so many speaks for its block when blocks of one family are compared.
 PICKED = 16
+# A word's hash is cheap, so few are kept.
+REMEMBERED_WORDS = 100_000
 _A, _B = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 _S1, _S2 = np.uint64(32), np.uint64(29)
 
@@ -127,7 +129,7 @@ def _parts(found: np.ndarray, percent: int) -> np.ndarray:
 
 
 def _describe(words: int, percent: int, batches):
-    memory = Memory(xxhash.xxh3_64_intdigest)
+    memory = Memory(xxhash.xxh3_64_intdigest, REMEMBERED_WORDS)
     for batch in batches:
         sizes, keys, parts = [], [], []
         for text in batch.column("text"):
@@ -199,7 +201,7 @@ def _across_blocks(sets: DataFrame, links: DataFrame, percent: int, block_rows:
 
 
 def _sets(words: int, batches):
-    memory = Memory(xxhash.xxh3_64_intdigest)
+    memory = Memory(xxhash.xxh3_64_intdigest, REMEMBERED_WORDS)
     for batch in batches:
         found = [shingles(text.as_py(), words, memory) for text in batch.column("text")]
         yield pa.RecordBatch.from_arrays([pa.array([_row_key(f) for f in found], pa.int64()),

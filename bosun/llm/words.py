@@ -9,14 +9,14 @@ LONGEST = 80
 class Memory(dict):
     """Results by word. A missing word is computed; the memory is emptied when it is full."""
 
-    def __init__(self, compute):
+    def __init__(self, compute, remembered: int = REMEMBERED):
         super().__init__()
-        self.compute = compute
+        self.compute, self.remembered = compute, remembered
 
     def __missing__(self, word):
         value = self.compute(word)
         if len(word) <= LONGEST:
-            if len(self) >= REMEMBERED:
+            if len(self) >= self.remembered:
                 self.clear()
             self[word] = value
         return value
