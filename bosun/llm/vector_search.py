@@ -37,12 +37,15 @@ def nearest_by_inner_product(vectors: DataFrame, queries: DataFrame, k: int = 10
     Scores beyond a long's range are held at its ends.
     """
     sides = [_usable(side, id_column, vector_column) for side in (vectors, queries)]
-    blocks = [1 + side.count() // size for side, size in zip(sides, (block_vectors, BLOCK_QUERIES))]
+    id_type = vectors.schema[id_column].dataType.simpleString()
+    counts = [side.count() for side in sides]
+    if not all(counts):
+        return vectors.sparkSession.createDataFrame([], f"query_id {id_type}, rank int, {id_column} {id_type}, score long")
+    blocks = [1 + count // size for count, size in zip(counts, (block_vectors, BLOCK_QUERIES))]
     own = lambda n: F.pmod(F.xxhash64("id"), F.lit(n))
     every = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n - 1).cast("long")))
     data = sides[0].withColumn("of", own(blocks[0])).withColumn("by", every(blocks[1])).withColumn("asks", F.lit(False))
     asked = sides[1].withColumn("by", own(blocks[1])).withColumn("of", every(blocks[0])).withColumn("asks", F.lit(True))
-    id_type = vectors.schema[id_column].dataType.simpleString()
 
     def search(cell: pa.Table) -> pa.Table:
         asks = cell.column("asks").to_numpy()
