@@ -6,10 +6,12 @@ addresses or links count as variable. Within a leaf, lines that agree with its
 usual tokens in most places form one template whose other places are variable
 too; a line that doesn't is a template of its own.
 
-Boilerplate recurs in ever different surroundings. The lines of a document that
-was copied a thousand times recur in the same surroundings, so they stay: whole
-copies are the business of document deduplication, and dropping their lines
-here would lose the text altogether.
+Boilerplate recurs in texts that have little else in common, so a template goes
+by the number of different texts that hold it. Texts with the same set of lines
+are copies and count once; a text whose lines nearly all begin or end like those
+of other texts is a changed copy and doesn't count. So the lines of a document
+that was copied a thousand times stay: whole copies are the business of document
+deduplication, and dropping their lines here would lose the text altogether.
 """
 
 from __future__ import annotations
@@ -22,18 +24,24 @@ from bosun.llm.storage import written
 LEADING_TOKENS = 3
 # Share of places in which a line must agree with its leaf's usual tokens.
 SIMILARITY = 0.75
-# A template is dropped when it stands between so many different pairs of lines
-# and no more than twice as many lines have it.
-MIN_SURROUNDINGS = 10
-MIN_VARIETY = 0.5
+# A template is dropped when so many different texts hold it. Fewer will do for
+# long lines: as many as give RECURRING_WORDS together, but no fewer than FEW.
+MIN_TEXTS = 10
+RECURRING_WORDS = 150
+FEW = 3
+# A line is new if neither its first nor its last words stand in FEW texts. A text
+# with a smaller share of its words in new lines is a changed copy.
+EDGE_WORDS = 8
+NEW_SHARE = 0.2
 
 # A token with a digit, an at sign or a slash: numbers, dates, addresses, links.
 _VARIES = r"[0-9@/]"
 _VARIABLE = r"(?<!\S)(?=[^\s0-9@/]*[0-9@/])\S+"
+_FIXED = r"(?<!\S)[^\s0-9@/]++(?!\S)"
 
 
 def drop_recurring_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
-                         min_surroundings: int = MIN_SURROUNDINGS) -> DataFrame:
+                         min_texts: int = MIN_TEXTS) -> DataFrame:
     """Return ``docs`` with recurring lines cut from the text, plus ``n_lines`` and ``n_dropped``.
 
     No row is dropped: a document made of boilerplate alone is left with an empty
@@ -46,7 +54,7 @@ def drop_recurring_lines(docs: DataFrame, id_column: str = "doc_id", text_column
         "doc", F.col("doc").getField(id_column).alias("id"), F.xxhash64(text).alias("text_hash"))
     lines = written(_lines(whole, text), "line-templates")
 
-    recurring = _recurring(lines, whole, text, min_surroundings)
+    recurring = _recurring(lines, whole, text, min_texts)
     cuts = (lines.join(recurring, "line").groupBy("id", "text_hash").agg(F.collect_set("at").alias("cut"))
             .withColumnsRenamed({"id": "cut_id", "text_hash": "cut_hash"}))
     joined = whole.join(cuts, F.col("id").eqNullSafe(F.col("cut_id")) & (F.col("text_hash") == F.col("cut_hash")), "left")
@@ -58,35 +66,62 @@ def drop_recurring_lines(docs: DataFrame, id_column: str = "doc_id", text_column
         F.when(F.col("cut").isNull(), 0).otherwise(F.size("cut")).alias("n_dropped"))
 
 
+def _trimmed(text: Column) -> Column:
+    """The lines of a text without blanks around them; tabs count as spaces."""
+    spaced = F.replace(F.replace(text, F.lit("\t"), F.lit(" ")), F.lit("\r"), F.lit(" "))
+    return F.transform(F.split(spaced, "\n"), lambda line: F.trim(line))
+
+
 def _masked(line: Column) -> Column:
-    """The trimmed line with every token that varies by nature replaced by a mark."""
-    line = F.trim(line, F.lit(" \t\r"))
-    return F.when(line.rlike(_VARIES), F.regexp_replace(line, _VARIABLE, "<*>")).otherwise(line)
+    """The line with every token that varies by nature replaced by a mark, if any other token is left."""
+    return F.when(line.rlike(_VARIES) & line.rlike(_FIXED), F.regexp_replace(line, _VARIABLE, "<*>")).otherwise(line)
 
 
-def _leaf(line: Column) -> Column:
-    spaces = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(" "), F.lit("")))
-    return F.xxhash64(spaces, F.substring_index(line, " ", LEADING_TOKENS))
+def _spaces(line: Column) -> Column:
+    return F.octet_length(line) - F.octet_length(F.replace(line, F.lit(" "), F.lit("")))
 
 
-def _lines(whole: DataFrame, text: Column) -> DataFrame:
-    """One row per line that isn't blank: where it stands, its hash, its leaf and its neighbours' leaves."""
-    trimmed = whole.select("id", "text_hash", F.transform(F.split(text, "\n"), _masked).alias("lines"))
-    parsed = trimmed.select("id", "text_hash", F.transform("lines", lambda line: F.struct(
-        F.xxhash64(line).alias("line"), _leaf(line).alias("leaf"), (line == "").alias("blank"))).alias("lines"))
-    near = lambda at: F.coalesce(F.get("lines", at).getField("leaf"), F.lit(0))
-    return (parsed.select("id", "text_hash", "lines", F.posexplode("lines").alias("at", "own")).where("NOT own.blank")
-            .select("id", "text_hash", "at", "own.line", "own.leaf",
-                    F.xxhash64(near(F.col("at") - 1), near(F.col("at") + 1)).alias("surroundings")))
+def _start(line: Column) -> Column:
+    return F.xxhash64(F.substring_index(line, " ", LEADING_TOKENS))
 
 
-def _templates(counted: DataFrame, whole: DataFrame, text: Column) -> DataFrame:
+def _leaf(spaces: Column, start: Column) -> Column:
+    return F.xxhash64(spaces, start)
+
+
+def _lines(whole: DataFrame, text: Column) -> DataFrame:
+    """One row per line that isn't blank: where it stands, its hashes, and the hash of its text's set of lines."""
+    trimmed = whole.select("id", "text_hash", F.transform(_trimmed(text), _masked).alias("lines"))
+    parsed = trimmed.select("id", "text_hash", F.transform("lines", lambda line: F.struct(
+        F.xxhash64(line).alias("line"), _start(line).alias("start"), _spaces(line).alias("spaces"),
+        F.xxhash64(F.substring_index(line, " ", EDGE_WORDS)).alias("head"),
+        F.xxhash64(F.substring_index(line, " ", -EDGE_WORDS)).alias("tail"), (line == "").alias("blank"))).alias("lines"))
+    filled = F.filter("lines", lambda line: ~line.getField("blank")).getField("line")
+    # An inner explode would have Spark test the size of the array first, and so parse every text twice.
+    return (parsed.select("id", "text_hash", F.xxhash64(F.array_sort(F.array_distinct(filled))).alias("line_set"),
+                          F.posexplode_outer("lines").alias("at", "own")).where("NOT own.blank")
+            .select("id", "text_hash", "line_set", "at", "own.line", _leaf(F.col("own.spaces"), F.col("own.start")).alias("leaf"),
+                    (F.col("own.spaces") + 1).alias("words"), "own.head", "own.tail"))
+
+
+def _changed_copies(lines: DataFrame) -> DataFrame:
+    """``line_set`` of the texts that have few new lines."""
+    edges = lines.select("line_set", F.explode(F.array_distinct(F.array("head", "tail"))).alias("edge")).distinct()
+    known = written(edges.groupBy("edge").count().where(F.col("count") >= FEW).select("edge"), "line-edges")
+    heads, tails = known.withColumnRenamed("edge", "known_head"), known.withColumnRenamed("edge", "known_tail")
+    new = F.col("known_head").isNull() & F.col("known_tail").isNull()
+    return (lines.join(heads, F.col("head") == F.col("known_head"), "left").join(tails, F.col("tail") == F.col("known_tail"), "left")
+            .groupBy("line_set").agg(F.sum(F.when(new, F.col("words")).otherwise(0)).alias("new"), F.sum("words").alias("words"))
+            .where(F.col("new") < NEW_SHARE * F.col("words")).select("line_set"))
+
+
+def _templates(held: DataFrame, whole: DataFrame, text: Column) -> DataFrame:
     """``line`` and ``template`` of the lines that agree with their leaf's usual tokens."""
     # Only leaves with several different lines can generalise further.
-    mixed = (counted.groupBy("leaf", "line").agg(F.lit(1).alias("one")).groupBy("leaf").agg(F.count("*").alias("members"))
-             .where(F.col("members") >= MIN_SURROUNDINGS))
-    tokens = (whole.select(F.explode(F.split(text, "\n")).alias("line")).select(_masked(F.col("line")).alias("line"))
-              .where("line != ''").select(_leaf(F.col("line")).alias("leaf"), F.xxhash64("line").alias("hash"), "line")
+    mixed = written(held.select("leaf", "line").distinct().groupBy("leaf").count().where(F.col("count") >= FEW).select("leaf"), "mixed-leaves")
+    line = F.col("line")
+    tokens = (whole.select(F.explode_outer(_trimmed(text)).alias("line")).select(_masked(line).alias("line"))
+              .select(_leaf(_spaces(line), _start(line)).alias("leaf"), F.xxhash64("line").alias("hash"), "line")
               .join(mixed, "leaf", "left_semi").dropDuplicates(["hash"])
               .select("leaf", F.col("hash").alias("line"), F.split("line", " ").alias("tokens")))
     places = written(tokens.select("leaf", "line", F.size("tokens").alias("size"), F.posexplode("tokens").alias("place", "token")),
@@ -97,12 +132,20 @@ def _templates(counted: DataFrame, whole: DataFrame, text: Column) -> DataFrame:
             .where(F.col("share") >= SIMILARITY).select("line", F.col("leaf").alias("template")))
 
 
-def _recurring(lines: DataFrame, whole: DataFrame, text: Column, min_surroundings: int) -> DataFrame:
-    """Hashes of the lines whose template recurs in enough different surroundings."""
-    counted = written(lines.groupBy("line", "leaf", "surroundings").agg(F.count("*").alias("n")), "line-counts")
-    templates = written(counted.join(_templates(counted, whole, text), "line", "left")
-                        .select("line", F.coalesce("template", "line").alias("template"), "surroundings", "n"), "line-groups")
-    dropped = (templates.groupBy("template", "surroundings").agg(F.sum("n").alias("n"))
-               .groupBy("template").agg(F.sum("n").alias("n"), F.count("*").alias("different"))
-               .where((F.col("different") >= min_surroundings) & (F.col("different") >= MIN_VARIETY * F.col("n"))))
-    return templates.join(dropped, "template", "left_semi").select("line").distinct()
+def _recurring(lines: DataFrame, whole: DataFrame, text: Column, min_texts: int) -> DataFrame:
+    """Hashes of the lines whose template recurs in enough different texts."""
+    copies = written(_changed_copies(lines), "changed-copies").withColumnRenamed("line_set", "copy")
+    # The lines of a template share a leaf, so rare leaves hold nothing that recurs.
+    busy = lines.groupBy("leaf").count().where(F.col("count") >= min(FEW, min_texts)).select("leaf")
+    held = lines.join(busy, "leaf", "left_semi").select("line", "leaf", "words", "line_set").distinct()
+    held = written(held.join(copies, F.col("line_set") == F.col("copy"), "left")
+                   .select("line", "leaf", "words", "line_set", F.col("copy").isNull().alias("counts")), "line-texts")
+    templates = written(held.join(_templates(held, whole, text), "line", "left")
+                        .select("line", F.coalesce("template", "line").alias("template"), "words", "line_set", "counts"), "line-groups")
+    texts, words = F.col("texts"), F.col("words")
+    # A large family of changed copies has a few members with much new text, which are too little for a long line.
+    long_line = (texts >= FEW) & (texts * words >= RECURRING_WORDS) & (2 * texts > F.col("holders"))
+    dropped = (templates.groupBy("template", "line_set").agg(F.max("words").alias("words"), F.max("counts").alias("counts"))
+               .groupBy("template").agg(F.count_if("counts").alias("texts"), F.count("*").alias("holders"), F.max("words").alias("words"))
+               .where((texts >= min_texts) | long_line))
+    return templates.select("line", "template").distinct().join(dropped, "template", "left_semi").select("line").distinct()

@@ -132,6 +132,30 @@ def test_lines_that_differ_in_one_field_form_a_template(spark):
     assert all(r.n_dropped == 1 and "written for" not in r.text for r in drop_recurring_lines(documents(spark, texts)).collect())
 
 
+def test_notices_of_many_lines_go_however_often_one_document_was_copied(spark):
+    random = seeded(10)
+    notice = "Terms of use apply\nDo not copy this page\nWrite to the editor\nAll rights reserved."
+    bodies = [prose(random, 20) for _ in range(12)]
+    texts = [f"{body}\n\n{notice}" for body in bodies + bodies[:1] * 100]
+    rows = drop_recurring_lines(documents(spark, texts)).collect()
+    assert {r.text for r in rows} == {f"{body}\n" for body in bodies} and {r.n_dropped for r in rows} == {4}
+
+
+def test_long_passages_go_after_few_texts_and_changed_copies_stay(spark):
+    random = seeded(11)
+    passage, short = prose(random, 60), prose(random, 6)
+    texts = [f"{prose(random, 40)}\n{passage}\n{short}\n{prose(random, 30)}" for _ in range(4)]
+    story = [prose(random, 60).split() for _ in range(5)]
+    copies = []
+    for i in range(20):
+        lines = [list(line) for line in story]
+        lines[i % 5].insert(int(random.integers(60)), f"new{i}")
+        copies.append("\n".join(map(" ".join, lines)))
+    rows = {r.doc_id: r.text for r in drop_recurring_lines(documents(spark, texts + copies)).collect()}
+    assert [rows[i] for i in range(4)] == [text.replace(f"{passage}\n", "") for text in texts]
+    assert [rows[4 + i] for i in range(20)] == copies
+
+
 def test_line_dedup_of_odd_and_empty_tables(spark):
     odd = odd_documents(spark)
     rows = drop_recurring_lines(odd).collect()
