@@ -23,7 +23,8 @@ from bosun.llm.storage import written
 
 RANGES_PER_PARTITION = 4
 SAMPLES_PER_RANGE = 32
-# A range of more than this many times the mean is cut again, at most so many times.
+# A range of more than this many times the mean is cut again, at most so many times;
+# a single record of that size has a range of its own.
 OVERFULL = 2.0
 CUTS = 4
 
@@ -65,13 +66,13 @@ def shard_records(records: DataFrame, key: str, size: str, shards: int) -> DataF
 def _cut(rows: DataFrame, total: int, ranges: int) -> tuple[list[Column], list[tuple[int, int]]]:
     """Splitters, and the rows and bytes of each range between them."""
     mean = total / ranges
-    splitters = _quantiles(rows, SAMPLES_PER_RANGE / mean, mean)
-    for _ in range(CUTS):
+    splitters = _sorted(rows, _quantiles(rows, SAMPLES_PER_RANGE / mean, mean) + _around_large(rows, OVERFULL * mean))
+    for cut in range(CUTS + 1):
         found = {r["range"]: (r["n"], r["size"]) for r in _with_range(rows, splitters).groupBy("range")
                  .agg(F.count("*").alias("n"), F.sum("size").alias("size")).collect()}
         sizes = [found.get(i, (0, 0)) for i in range(len(splitters) + 1)]
         overfull = [i for i, (n, held) in enumerate(sizes) if n > 1 and held > OVERFULL * mean]
-        if not overfull:
+        if not overfull or cut == CUTS:
             break
         inside = _with_range(rows, splitters).where(F.col("range").isin(overfull)).select("at", "size")
         more = _quantiles(inside, 4 * SAMPLES_PER_RANGE / mean, mean)
@@ -91,6 +92,12 @@ def _quantiles(rows: DataFrame, rate: float, step: float) -> list[Column]:
     return _literals(rows, marked.where("step > last").select("at").orderBy("at"))
 
 
+def _around_large(rows: DataFrame, limit: float) -> list[Column]:
+    """Boundaries at and right behind each record of more than ``limit`` bytes."""
+    behind = F.struct(F.col("at.k").alias("k"), (F.col("at.n") + 1).alias("n"))
+    return _literals(rows, rows.where(F.col("size") > limit).select(F.explode(F.array("at", behind)).alias("at")))
+
+
 def _literals(rows: DataFrame, boundaries: DataFrame) -> list[Column]:
     kind = rows.schema["at"].dataType
     return [F.struct(F.lit(r["at"]["k"]).cast(kind["k"].dataType).alias("k"), F.lit(r["at"]["n"]).cast("long").alias("n"))
@@ -98,6 +105,8 @@ def _literals(rows: DataFrame, boundaries: DataFrame) -> list[Column]:
 
 
 def _sorted(rows: DataFrame, splitters: list[Column]) -> list[Column]:
+    if not splitters:
+        return []
     one = rows.sparkSession.range(1)
     return _literals(rows, one.select(F.explode(F.array_sort(F.array_distinct(F.array(*splitters)))).alias("at")))
 

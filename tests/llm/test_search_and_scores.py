@@ -102,5 +102,24 @@ def test_shards_have_nearly_equal_bytes(spark, shards):
     assert max(sizes) - min(sizes) <= 1000
 
 
+def test_many_large_records_are_placed_without_gaps(spark):
+    random = seeded(12)
+    sizes = [int(s) for s in random.integers(1, 100, 4000)] + [int(s) for s in random.integers(5_000, 40_000, 150)]
+    rows = [(i, f"key{random.integers(3000)}", s) for i, s in enumerate(sizes)]
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "200")
+    try:
+        placed = shard_records(spark.createDataFrame(rows, "doc_id long, key string, size long"), "key", "size", 7).collect()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    by_shard = {}
+    for r in placed:
+        by_shard.setdefault(r.shard, []).append(r)
+    assert sorted(r.doc_id for r in placed) == list(range(len(rows))) and sorted(by_shard) == list(range(7))
+    assert all(sorted(r.slot for r in part) == list(range(len(part))) for part in by_shard.values())
+    held = [sum(r["size"] for r in part) for part in by_shard.values()]
+    assert max(held) - min(held) <= 2 * max(sizes)
+
+
 def test_sharding_an_empty_table(spark):
     assert shard_records(spark.createDataFrame([], "doc_id long, key string, size long"), "key", "size", 3).count() == 0
