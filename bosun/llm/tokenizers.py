@@ -113,7 +113,8 @@ class PieceEncoder:
 
     def count(self, text: str) -> int:
         words = text.split(" ")
-        if not self.by_word or "" in words:  # runs of spaces have pieces of their own
+        # Runs of spaces have pieces of their own, and the library writes a space as this sign.
+        if not self.by_word or "" in words or "▁" in text:
             return self._whole(text)
         return sum(map(self.words.__getitem__, words))
 

@@ -33,7 +33,7 @@ def test_ids_are_those_of_the_library(spark, name):
 def test_piece_counts_are_those_of_the_library(spark):
     library = SentencePieceProcessor(model_file=os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     encoder = tokenizer(spark, "piece_bpe_32k.model").encoder()
-    for text in TEXTS + [" lead", "trail ", "two  spaces", "▁ mark"]:
+    for text in TEXTS + [" lead", "trail ", "two  spaces", "▁ mark", "a▁ ▁b", "▁▂▁ ▁▁▃ low"]:
         assert encoder.count(text) == len(library.encode(text)), text
 
 
