@@ -14,6 +14,7 @@ from bosun.llm.decontamination import find_benchmark_leaks
 from bosun.llm.line_dedup import drop_recurring_lines
 from bosun.llm.near_duplicates import near_duplicate_groups
 from bosun.llm.packing import pack_documents
+from bosun.llm.permutation_index import nearest_by_permutation
 from bosun.llm.quality import QualityModel, fit_quality, score_quality, text_statistics
 from bosun.llm.repeated_text import remove_repeated_text
 from bosun.llm.sharding import shard_records
@@ -104,6 +105,12 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     return nearest_by_inner_product(vectors, vectors.where("vec_id % 100 = 0"), k=10)
 
 
+def similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The twenty nearest embeddings that a permutation index finds for every twentieth embedding."""
+    vectors = read_table(spark, folder, "embeddings")
+    return nearest_by_permutation(vectors, vectors.where("vec_id % 20 = 0"), k=20)
+
+
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Every document that holds a benchmark item, whole or with up to a fifth of its words changed."""
     return find_benchmark_leaks(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))

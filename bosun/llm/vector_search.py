@@ -36,7 +36,7 @@ def nearest_by_inner_product(vectors: DataFrame, queries: DataFrame, k: int = 10
     no part, on either side; vectors of different lengths are not compared.
     Scores beyond a long's range are held at its ends.
     """
-    sides = [_usable(side, id_column, vector_column) for side in (vectors, queries)]
+    sides = [usable_vectors(side, id_column, vector_column) for side in (vectors, queries)]
     id_type = vectors.schema[id_column].dataType.simpleString()
     counts = [side.count() for side in sides]
     if not all(counts):
@@ -49,7 +49,7 @@ def nearest_by_inner_product(vectors: DataFrame, queries: DataFrame, k: int = 10
 
     def search(cell: pa.Table) -> pa.Table:
         asks = cell.column("asks").to_numpy()
-        ids, points = cell.column("id").to_numpy(), np.floor(scale * _matrix(cell.column("vector")))
+        ids, points = cell.column("id").to_numpy(), np.floor(scale * vector_matrix(cell.column("vector")))
         found = search_block(points[asks], ids[asks], points[~asks], ids[~asks], k)
         return pa.table(dict(zip(("query_id", "id", "score"), found)))
 
@@ -60,14 +60,15 @@ def nearest_by_inner_product(vectors: DataFrame, queries: DataFrame, k: int = 10
             .select("query_id", "rank", F.col("id").alias(id_column), "score"))
 
 
-def _usable(rows: DataFrame, id_column: str, vector_column: str) -> DataFrame:
+def usable_vectors(rows: DataFrame, id_column: str, vector_column: str, *others: str) -> DataFrame:
+    """``id``, ``vector`` and other columns of the rows whose vector can be compared."""
     finite = lambda x: F.coalesce(F.abs(x.cast("double")) < float("inf"), F.lit(False))
-    return (rows.select(F.col(id_column).alias("id"), F.col(vector_column).alias("vector"))
+    return (rows.select(F.col(id_column).alias("id"), F.col(vector_column).alias("vector"), *others)
             .where(F.col("id").isNotNull() & (F.size("vector") > 0) & F.forall("vector", finite)))
 
 
-def _matrix(column: pa.ChunkedArray) -> np.ndarray:
-    column = column.combine_chunks()
+def vector_matrix(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
+    column = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
     return column.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(column), -1)
 
 
@@ -115,8 +116,7 @@ def search_block(queries: np.ndarray, query_ids: np.ndarray, points: np.ndarray,
     best: list[list[tuple[int, object]]] = [[] for _ in queries]  # (-score, id), ascending
     worst = np.full(len(queries), -np.inf)
     if len(queries) and len(points):
-        exact = np.abs(queries).max() * np.abs(points).max() * points.shape[1] < _EXACT
-        _search(cover_tree(queries), cover_tree(points), queries, query_ids, points, ids, k, best, worst, exact)
+        _search(cover_tree(queries), cover_tree(points), queries, query_ids, points, ids, k, best, worst, products_fit(queries, points))
     sizes = [len(b) for b in best]
     return (np.repeat(query_ids, sizes), np.array([i for b in best for _, i in b], ids.dtype),
             np.array([-s for b in best for s, _ in b], np.int64))
@@ -143,13 +143,22 @@ def _search(asked, held, queries, query_ids, points, ids, k, best, worst, exact)
         stack += sorted(((_bound(*pair), *pair) for pair in pairs), key=lambda x: x[0])  # the best is taken first
 
 
-def _compare(asked, held, queries, query_ids, points, ids, k, best, worst, exact) -> None:
+def inner_products(a: np.ndarray, b: np.ndarray, exact: bool) -> np.ndarray:
+    """Inner products of whole numbers; ``exact`` says that doubles can hold them all."""
     if exact:
-        scores = (queries[asked] @ points[held].T).astype(np.int64)
-    else:
-        whole = [[int(x) for x in row] for row in np.vstack([queries[asked], points[held]])]
-        a, b = np.array(whole[:len(asked)], object), np.array(whole[len(asked):], object)
-        scores = np.clip(a @ b.T, -(2 ** 63), 2 ** 63 - 1).astype(np.int64)
+        return (a @ b.T).astype(np.int64)
+    whole = [[int(x) for x in row] for row in np.vstack([a, b])]
+    left, right = np.array(whole[:len(a)], object), np.array(whole[len(a):], object)
+    return np.clip(left @ right.T, -(2 ** 63), 2 ** 63 - 1).astype(np.int64)
+
+
+def products_fit(a: np.ndarray, b: np.ndarray) -> bool:
+    """True if doubles hold every inner product of these whole numbers."""
+    return not len(a) or not len(b) or bool(np.abs(a).max() * np.abs(b).max() * a.shape[1] < _EXACT)
+
+
+def _compare(asked, held, queries, query_ids, points, ids, k, best, worst, exact) -> None:
+    scores = inner_products(queries[asked], points[held], exact)
     hits = (scores >= worst[asked][:, None]) & (ids[held][None, :] != query_ids[asked][:, None])
     for at in np.flatnonzero(hits.any(axis=1)):
         query, found = asked[at], np.flatnonzero(hits[at])
