@@ -125,8 +125,9 @@ def score_bounds(angles: np.ndarray, norms: np.ndarray, least: np.ndarray, most:
     away = np.concatenate([none + np.pi, own + most, 2 * np.pi - own - least], axis=2).min(axis=2)
     high, low = np.cos(np.minimum(apart, np.pi)), np.cos(np.maximum(away, 0))
     slack = SLACK * (norms[:, None] * long + 1)
-    return (norms[:, None] * np.where(low < 0, long, short) * low - slack,
-            norms[:, None] * np.where(high < 0, short, long) * high + slack)
+    bounds = (norms[:, None] * np.where(low < 0, long, short) * low - slack,
+              norms[:, None] * np.where(high < 0, short, long) * high + slack)
+    return tuple(np.clip(bound, -2.0 ** 63, 2.0 ** 63) for bound in bounds)  # scores are held there, too
 
 
 def _file_bounds(rows: DataFrame) -> dict[int, tuple]:
