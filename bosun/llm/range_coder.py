@@ -15,6 +15,8 @@ import zlib
 import numpy as np
 
 BLOCK_TOKENS = 1024
+# Ids below this are counted in a table, larger ones by sorting.
+TABLE_IDS = 1 << 22
 _LOW = np.uint64(1 << 32)
 _32 = np.uint64(32)
 
@@ -34,9 +36,20 @@ def frequencies(counts: np.ndarray) -> tuple[np.ndarray, int]:
     return freq.astype(np.uint64), bits
 
 
+def _counted(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The different ids in order, each id's place among them, and their counts."""
+    if ids.max() >= TABLE_IDS:
+        return np.unique(ids, return_inverse=True, return_counts=True)
+    counts = np.bincount(ids)
+    symbols = np.flatnonzero(counts)
+    places = np.zeros(len(counts), np.int64)
+    places[symbols] = np.arange(len(symbols))
+    return symbols, places[ids], counts[symbols]
+
+
 def encode(ids: np.ndarray) -> dict:
     """Encode a non-empty array of unsigned 32-bit ids; the result holds all that ``decode`` needs."""
-    symbols, index, counts = np.unique(ids, return_inverse=True, return_counts=True)
+    symbols, index, counts = _counted(ids)
     freq, bits = frequencies(counts)
     base = np.cumsum(freq) - freq
     blocks = -(-len(ids) // BLOCK_TOKENS)
