@@ -216,3 +216,36 @@ def cohort_retention(orders: DataFrame) -> DataFrame:
         "cohort_month", F.col("customers").alias("cohort_customers"))
     return (counts.join(sizes, "cohort_month")
             .withColumn("retention", F.col("customers") / F.col("cohort_customers")))
+
+
+def time_to_next_order(shop_orders: DataFrame, orders: DataFrame, most: int = 10) -> DataFrame:
+    """Share of customers still waiting for their next order, by orders so far and days waited.
+
+    A survival (Kaplan-Meier) estimate: the wait after a customer's last order is
+    still open and counts as at risk for as long as it has lasted, up to the last
+    day in ``shop_orders``. ``orders_so_far`` stops at ``most``, which stands for
+    that many or more.
+
+    Orders are counted per customer and day before anything is numbered, so a
+    walk-in customer has at most one row per calendar day.
+    """
+    last_day = shop_orders.agg(F.max(F.to_date("created_at"))).scalar()
+    days = (orders.where(F.col("customer_id").isNotNull()).groupBy("customer_id", F.to_date("created_at").alias("date"))
+            .agg(F.count(F.lit(1)).alias("n")))
+    own = Window.partitionBy("customer_id").orderBy("date")
+    numbered = days.select("date", F.lead("date").over(own).alias("next"), F.sum("n").over(own).alias("last"), "n").withColumn("first", F.col("last") - F.col("n") + 1)
+    level = F.explode(F.sequence(F.least("first", F.lit(most)), F.least("last", F.lit(most))))
+    levels = numbered.withColumn("level", level).withColumn("level", F.col("level").cast("int"))
+    top = F.col("level") == F.least("last", F.lit(most))
+    held = F.when(F.col("level") < most, 1).otherwise(F.col("last") - F.greatest("first", F.lit(most)) + 1)
+    # All orders of a day but the last are followed by another on the same day.
+    same_day = F.struct(F.lit(0).alias("day"), (held - top.cast("int")).alias("waits"), F.lit(True).alias("ended"))
+    last = F.struct(F.date_diff(F.coalesce("next", last_day), "date").alias("day"), top.cast("long").alias("waits"), F.col("next").isNotNull().alias("ended"))
+    waits = (levels.select("level", F.explode(F.array(same_day, last)).alias("wait")).groupBy(F.col("level").alias("orders_so_far"), "wait.day")
+             .agg(F.sum("wait.waits").alias("waits"), F.coalesce(F.sum(F.when(F.col("wait.ended"), F.col("wait.waits"))), F.lit(0)).alias("returned")))
+    # At most one row per level and calendar day from here on.
+    longer = Window.partitionBy("orders_so_far").orderBy(F.desc("day"))
+    shorter = Window.partitionBy("orders_so_far").orderBy("day")
+    return (waits.withColumn("at_risk", F.sum("waits").over(longer)).where("returned > 0")
+            .withColumn("share_waiting", F.product(1 - F.col("returned") / F.col("at_risk")).over(shorter))
+            .select("orders_so_far", "day", "at_risk", "returned", "share_waiting"))

@@ -39,3 +39,49 @@ def return_rates(named_sales: DataFrame, returns: DataFrame, return_items: DataF
             .groupBy("product", F.trunc("date", "month").alias("month"))
             .agg(units.alias("sold_units"), F.coalesce(F.sum("returned"), F.lit(0)).cast("decimal(38,3)").alias("returned_units"))
             .withColumn("return_rate", F.when(F.col("sold_units") > 0, F.col("returned_units").cast("double") / F.col("sold_units"))))
+
+
+def stock_at_sale(shop_orders: DataFrame, order_lines: DataFrame, stock_levels: DataFrame, span: str = "month") -> DataFrame:
+    """The last stock count before each sale, and what was left of it after the sale.
+
+    Each line meets the latest earlier count of its variant at the order's
+    location. ``sold_since`` sums the units sold there after that count, this
+    sale and others of the same moment included. Lines without an earlier count
+    or without a location keep NULLs.
+
+    Lines and counts of a variant and location are looked up within one ``span``
+    of time each, so a variant with a tenth of all sales is spread over many
+    tasks. What earlier spans leave behind (units sold and the last count) is
+    carried over in one short row per span.
+    """
+    orders = latest_orders(shop_orders).select(F.col("id").alias("order_id"), "location_id", F.col("created_at").alias("at"))
+    sold = (unique_lines(order_lines).select(F.col("id").alias("item_id"), "order_id", "product_variant_id", "quantity")
+            .join(orders, "order_id").drop("order_id"))
+    place = ["product_variant_id", "location_id"]
+    counts = (stock_levels.select(*place, F.col("updated_at").alias("at"), F.col("quantity_on_hand").alias("on_hand"))
+              .dropDuplicates([*place, "at"]).withColumn("is_count", F.lit(True)))
+    placed = F.col("product_variant_id").isNotNull() & F.col("location_id").isNotNull()
+    events = (sold.where(placed).withColumn("is_count", F.lit(False)).unionByName(counts, allowMissingColumns=True)
+              .withColumn("span", F.date_trunc(span, "at")))
+
+    by_span = Window.partitionBy(*place, "span")
+    sold_before = F.coalesce(F.sum("quantity").over(by_span.orderBy("at")), F.lit(0))  # sales of the same moment included
+    count = F.when(F.col("is_count"), F.struct(F.col("at").alias("counted_at"), "on_hand", "sold"))
+    # A count of the same moment stands behind the sale and is not seen by it.
+    seen = events.withColumn("sold", sold_before).withColumn("count", F.max(count).over(by_span.orderBy("at", "is_count").rowsBetween(Window.unboundedPreceding, 0)))
+
+    earlier = Window.partitionBy(*place).orderBy("span").rowsBetween(Window.unboundedPreceding, -1)
+    spans = (seen.groupBy(*place, "span").agg(F.coalesce(F.sum("quantity"), F.lit(0)).alias("units"), F.max("count").alias("last"))
+             .withColumn("before", F.coalesce(F.sum("units").over(earlier), F.lit(0)))
+             .withColumn("carried", F.max(F.when(F.col("last").isNotNull(), F.struct(
+                 "last.counted_at", "last.on_hand", (F.col("last.sold") + F.col("before")).alias("sold")))).over(earlier))
+             .select(*place, "span", "before", "carried"))
+    total = F.col("sold") + F.col("before")
+    found = (seen.where("NOT is_count").join(spans, [*place, "span"])
+             .withColumn("last", F.coalesce(F.when(F.col("count").isNotNull(), F.struct(
+                 "count.counted_at", "count.on_hand", (F.col("count.sold") + F.col("before")).alias("sold"))), "carried"))
+             .select("item_id", *place, F.col("at").alias("sold_at"), "last.counted_at", "last.on_hand",
+                     (total - F.col("last.sold")).alias("sold_since")))
+    rest = sold.where(~placed).select("item_id", *place, F.col("at").alias("sold_at"))
+    return found.unionByName(rest, allowMissingColumns=True).withColumn(
+        "remaining", (F.col("on_hand") - F.col("sold_since")).cast("decimal(38,3)"))

@@ -56,6 +56,11 @@ def ticket_by_frequency(spark: SparkSession, folder: str) -> DataFrame:
     return loyalty.ticket_by_frequency(customer_metrics(spark, folder))
 
 
+def time_to_next_order(spark: SparkSession, folder: str) -> DataFrame:
+    t = RetailTables(spark, folder)
+    return loyalty.time_to_next_order(t.shop_orders, orders(t))
+
+
 def customer_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly retention of first-purchase cohorts over current orders (all statuses)."""
     return loyalty.cohort_retention(orders(RetailTables(spark, folder)))
@@ -170,3 +175,18 @@ counts AS (
 SELECT n.cohort_month, n.months_since, n.customers, z.customers AS cohort_customers,
        n.customers / z.customers AS retention
 FROM counts n JOIN counts z ON z.cohort_month = n.cohort_month AND z.months_since = 0"""
+
+TIME_TO_NEXT_ORDER_SQL = "WITH" + CURRENT_ORDERS_SQL + """,
+numbered AS (
+  SELECT least(row_number() OVER own, 10) AS orders_so_far, CAST(created_at AS DATE) AS date, CAST(lead(created_at) OVER own AS DATE) AS next
+  FROM orders WHERE customer_id IS NOT NULL WINDOW own AS (PARTITION BY customer_id ORDER BY created_at)),
+waits AS (
+  SELECT orders_so_far, coalesce(next, (SELECT max(CAST(created_at AS DATE)) FROM shop_orders)) - date AS day, next IS NOT NULL AS ended
+  FROM numbered),
+days AS (
+  SELECT orders_so_far, day, count(*) AS waits, count(*) FILTER (WHERE ended) AS returned FROM waits GROUP BY 1, 2),
+risks AS (
+  SELECT *, sum(waits) OVER (PARTITION BY orders_so_far ORDER BY day DESC) AS at_risk FROM days)
+SELECT CAST(orders_so_far AS INTEGER) AS orders_so_far, CAST(day AS INTEGER) AS day, CAST(at_risk AS BIGINT) AS at_risk, returned,
+       product(1 - returned / at_risk) OVER (PARTITION BY orders_so_far ORDER BY day) AS share_waiting
+FROM risks WHERE returned > 0"""

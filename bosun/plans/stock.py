@@ -14,6 +14,11 @@ def stock_cover_days(spark: SparkSession, folder: str) -> DataFrame:
     return stock.stock_cover_days(t.table("stock_levels"), t.shop_orders, t.order_lines)
 
 
+def stock_at_sale(spark: SparkSession, folder: str) -> DataFrame:
+    t = RetailTables(spark, folder)
+    return stock.stock_at_sale(t.shop_orders, t.order_lines, t.table("stock_levels"))
+
+
 def return_rate_by_product(spark: SparkSession, folder: str) -> DataFrame:
     t = RetailTables(spark, folder)
     return stock.return_rates(named_sales(t), t.table("returns"), t.table("return_items"))
@@ -53,3 +58,20 @@ sold AS (
 SELECT d.product, d.month, d.units AS sold_units, CAST(coalesce(b.units, 0) AS DECIMAL(38,3)) AS returned_units,
        CASE WHEN d.units > 0 THEN CAST(coalesce(b.units, 0) AS DOUBLE) / d.units END AS return_rate
 FROM sold d LEFT JOIN back b ON d.product = b.product AND d.month = b.month"""
+
+STOCK_AT_SALE_SQL = SALES_CTES_SQL + """,
+sold AS (
+  SELECT l.id AS item_id, l.product_variant_id, o.location_id, o.created_at AS sold_at, l.quantity
+  FROM lines l JOIN orders o ON l.order_id = o.id),
+counts AS (SELECT DISTINCT product_variant_id, location_id, updated_at, quantity_on_hand FROM stock_levels),
+counted AS (
+  SELECT s.*, c.updated_at AS counted_at, c.quantity_on_hand AS on_hand
+  FROM sold s LEFT JOIN counts c ON c.product_variant_id = s.product_variant_id AND c.location_id = s.location_id AND c.updated_at < s.sold_at
+  QUALIFY row_number() OVER (PARTITION BY s.item_id ORDER BY c.updated_at DESC NULLS LAST) = 1),
+since AS (
+  SELECT c.item_id, CAST(sum(s.quantity) AS BIGINT) AS sold_since
+  FROM counted c JOIN sold s ON s.product_variant_id = c.product_variant_id AND s.location_id = c.location_id
+   AND s.sold_at > c.counted_at AND s.sold_at <= c.sold_at GROUP BY 1)
+SELECT c.item_id, c.product_variant_id, c.location_id, c.sold_at, c.counted_at, c.on_hand, s.sold_since,
+       c.on_hand - s.sold_since AS remaining
+FROM counted c LEFT JOIN since s ON s.item_id = c.item_id"""

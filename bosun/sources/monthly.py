@@ -36,7 +36,7 @@ def update_monthly_table(new: DataFrame, name: str, base: str, key: str = "item_
     changed = [row.part for row in changes if row.inserted or row.updated or row.gone]
     if changed or not folders:
         run = f"run-{uuid4().hex}"
-        (new.withColumn("part", _part(date)).where(F.col("part").isin(changed)).repartition("part", F.pmod(F.xxhash64(key), F.lit(8)))
+        (new.withColumn("part", _part(date)).where(F.col("part").isin(changed)).hint("rebalance", "part")
          .write.partitionBy("part").parquet(f"{base.rstrip('/')}/{run}"))
         folders = {month: folder for month, folder in folders.items() if month not in changed}
         folders |= {row.part: f"{run}/part={row.part}" for row in changes

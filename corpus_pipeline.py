@@ -16,7 +16,7 @@ from bosun.llm.near_duplicates import near_duplicate_groups
 from bosun.llm.packing import pack_documents
 from bosun.llm.quality import text_statistics, with_quality
 from bosun.llm.queries import WORD_TOKENIZER, quality_model, tokenizer_file
-from bosun.llm.storage import new_folder, written
+from bosun.sources.storage import new_folder, written
 from bosun.sources.tables import read_table
 
 
