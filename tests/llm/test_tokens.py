@@ -8,7 +8,7 @@ from tokenizers import Tokenizer
 
 from bosun.llm import range_coder
 from bosun.llm.packing import pack_documents
-from bosun.llm.storage import new_folder
+from bosun.sources.storage import new_folder
 from bosun.llm.token_counts import CACHE_SCHEMA, count_tokens
 from bosun.llm.token_files import read_token_files, write_token_files
 from tests.llm.helpers import documents, odd_documents, prose, seeded, tokenizer
