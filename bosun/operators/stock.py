@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from bosun.functions.values import trimmed
 from bosun.operators.cleaning import latest_orders, unique_lines
 
 
@@ -85,3 +86,59 @@ def stock_at_sale(shop_orders: DataFrame, order_lines: DataFrame, stock_levels:
     rest = sold.where(~placed).select("item_id", *place, F.col("at").alias("sold_at"))
     return found.unionByName(rest, allowMissingColumns=True).withColumn(
         "remaining", (F.col("on_hand") - F.col("sold_since")).cast("decimal(38,3)"))
+
+
+def replenishment_plan(stock_levels: DataFrame, locations: DataFrame) -> DataFrame:
+    """Which warehouse sends how much of each variant to which store that is below its reorder point.
+
+    Stores are served in order of their ids, each from the warehouses in order of
+    theirs. Laid end to end in that order, what stores lack and what warehouses can
+    spare are two rows of intervals, and a transfer is where two of them overlap.
+    Inactive locations and unknown quantities take no part; a reorder point that
+    is no whole number is none.
+    """
+    active = locations.where("is_active").select(F.col("id").alias("location_id"), "location_type")
+    point = trimmed(F.col("reorder_point"))
+    point = F.when(point.rlike("^[0-9]+$"), point.try_cast("decimal(28,3)"))
+    stock = current_stock(stock_levels).where("quantity_on_hand IS NOT NULL").join(active, "location_id")
+
+    def row_of(kind: str, amount: F.Column, name: str) -> DataFrame:
+        upto = F.sum("amount").over(Window.partitionBy("product_variant_id").orderBy("location_id"))
+        return (stock.where(F.col("location_type") == kind).select("product_variant_id", "location_id", amount.cast("decimal(28,3)").alias("amount"))
+                .where("amount > 0").withColumn("end", upto)
+                .select("product_variant_id", F.col("location_id").alias(f"{name}_location_id"), (F.col("end") - F.col("amount")).alias(f"{name}_start"), F.col("end").alias(f"{name}_end")))
+
+    lacking = row_of("store", point - F.col("quantity_on_hand"), "to")
+    spare = row_of("warehouse", F.col("quantity_on_hand") - F.coalesce(point, F.lit(0)), "from")
+    quantity = F.least("from_end", "to_end") - F.greatest("from_start", "to_start")
+    return (spare.join(lacking, "product_variant_id").withColumn("quantity", quantity.cast("decimal(38,3)")).where("quantity > 0")
+            .select("product_variant_id", "from_location_id", "to_location_id", "quantity"))
+
+
+def net_sales(sales: DataFrame, shop_orders: DataFrame, returns: DataFrame, return_items: DataFrame) -> DataFrame:
+    """Each sale's revenue after its part of the order's discount and the refunds for goods sent back.
+
+    The discount is split over an order's sales by revenue, in whole cents: each
+    sale gets the difference of two running totals rounded down, so every part is
+    less than a cent off and all parts sum to the discount. Without revenue above
+    0 the first sale carries it.
+    """
+    cents = lambda c: (F.col(c) * 100).cast("decimal(19,0)")
+    discounts = latest_orders(shop_orders).select(F.col("id").alias("order_id"), F.coalesce("discount_amount", F.lit(0)).alias("discount"))
+    order = Window.partitionBy("order_id")
+    known = returns.select(F.col("id").alias("return_id")).distinct()
+    refunds = (return_items.dropDuplicates(["id"]).join(known, "return_id", "left_semi")
+               .groupBy(F.col("order_item_id").alias("item_id")).agg(F.sum(F.col("quantity") * F.col("unit_refund_amount")).alias("refund")))
+    sold = (sales.select("item_id", "order_id", "product_id", "date", "revenue").join(discounts, "order_id")
+            .withColumn("whole", F.sum(cents("revenue")).over(order).cast("decimal(19,0)"))
+            .withColumn("upto", F.sum(cents("revenue")).over(order.orderBy("item_id")).cast("decimal(19,0)"))
+            .withColumn("first", F.row_number().over(order.orderBy("item_id")) == 1))
+    product = lambda upto: (cents("discount") * upto).cast("decimal(38,0)")
+    floor = lambda a: F.call_function("div", a - F.pmod(a, F.col("whole")), F.col("whole"))
+    before = (F.col("upto") - cents("revenue")).cast("decimal(19,0)")
+    share = (F.when(F.col("whole") > 0, (floor(product(F.col("upto"))) - floor(product(before))).cast("decimal(19,0)"))
+             .when(F.col("first"), cents("discount")).otherwise(0))
+    return (sold.withColumn("discount_share", (share / 100).cast("decimal(18,2)")).join(refunds, "item_id", "left")
+            .withColumn("refund", F.coalesce("refund", F.lit(0)).cast("decimal(38,5)"))
+            .select("item_id", "order_id", "product_id", "date", "revenue", "discount_share", "refund",
+                    (F.col("revenue") - F.col("discount_share") - F.col("refund")).cast("decimal(38,5)").alias("net_revenue")))
