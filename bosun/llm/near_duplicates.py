@@ -6,11 +6,14 @@ product is taken in blocks, so that only rows that can reach the threshold meet.
 
 Two sets of sizes a and b with similarity t differ in at most (a+b)(1-t)/(1+t)
 n-grams. Columns are dealt into more parts than that by their hash, so similar
-documents agree in some whole part. Documents that share such a part form a
-family; within a family the product is accumulated and pairs below the overlap
-that their sizes demand are dropped. No link is lost, whatever the order or
-frequency of n-grams, and a phrase that half of all documents hold pairs none of
-them, since it fills no part alone.
+documents agree in some whole part. Documents that share a part are compared by
+sketches first: one bit for each of many classes of n-grams says whether the
+document holds an odd number of them, so two sets differ in at least as many
+n-grams as their sketches differ in bits. Pairs that differ too much for their
+sizes go no further. The others form families; within a family the product is
+accumulated and pairs below the overlap that their sizes demand are dropped. No
+link is lost, whatever the order or frequency of n-grams, and a passage that many
+unrelated documents hold brings none of them into one family.
 
 Equal sets are one row from the start, so a text copied a million times costs as
 much as one.
@@ -23,7 +26,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bosun.operators.components import components
@@ -36,10 +39,14 @@ BAND_GROWTH = 1.5
 BLOCK_ROWS = 1024
 # One row in so many speaks for its block when blocks of one family are compared.
 PICKED = 16
+# Bits of a document's sketch, in 64-bit integers.
+SKETCH_LONGS = 16
+# Holders of one part that are compared with all others in one go.
+SLICE_ROWS = 2048
 # A word's hash is cheap, so few are kept.
 REMEMBERED_WORDS = 100_000
 _A, _B = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
-_S1, _S2 = np.uint64(32), np.uint64(29)
+_S1, _S2, _48 = np.uint64(32), np.uint64(29), np.uint64(48)
 
 
 def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80, id_column: str = "doc_id",
@@ -57,7 +64,7 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80, id
         raise ValueError("percent must lie between 67 and 100")
     id_type = docs.schema[id_column].dataType.simpleString()
     texts = docs.select(F.col(id_column).alias("id"), F.coalesce(text_column, F.lit("")).alias("text"))
-    rows = written(texts.mapInArrow(partial(_describe, words, percent), f"id {id_type}, n long, row long, parts array<long>"),
+    rows = written(texts.mapInArrow(partial(_describe, words, percent), f"id {id_type}, n long, row long, parts array<long>, sketch array<long>"),
                    "shingle-parts")
     links = _links(texts, rows, words, percent, block_rows)
 
@@ -128,31 +135,37 @@ def _parts(found: np.ndarray, percent: int) -> np.ndarray:
     return np.concatenate(out) if out else np.zeros(0, np.uint64)
 
 
+def _sketch(found: np.ndarray) -> np.ndarray:
+    """For each class of n-grams the parity of its number, as bits."""
+    bits = 64 * SKETCH_LONGS
+    return np.packbits(np.bincount((found >> _48).astype(np.int64) % bits, minlength=bits) & 1).view(np.int64)
+
+
 def _describe(words: int, percent: int, batches):
     memory = Memory(xxhash.xxh3_64_intdigest, REMEMBERED_WORDS)
     for batch in batches:
-        sizes, keys, parts = [], [], []
+        sizes, keys, parts, sketches = [], [], [], [np.zeros(0, np.int64)]
         for text in batch.column("text"):
             found = shingles(text.as_py(), words, memory)
             sizes.append(len(found))
             keys.append(_row_key(found) if len(found) else None)
             parts.append(_parts(found, percent).astype(np.int64))
+            sketches.append(_sketch(found))
         offsets = np.cumsum([0, *map(len, parts)]).astype(np.int32)
         values = np.concatenate(parts) if parts else np.zeros(0, np.int64)
         yield pa.RecordBatch.from_arrays(
             [batch.column("id"), pa.array(sizes, pa.int64()), pa.array(keys, pa.int64()),
-             pa.ListArray.from_arrays(pa.array(offsets), pa.array(values))], ["id", "n", "row", "parts"])
+             pa.ListArray.from_arrays(pa.array(offsets), pa.array(values)),
+             pa.ListArray.from_arrays(pa.array(np.arange(len(sizes) + 1, dtype=np.int32) * SKETCH_LONGS), pa.array(np.concatenate(sketches)))],
+            ["id", "n", "row", "parts", "sketch"])
 
 
 def _links(texts: DataFrame, rows: DataFrame, words: int, percent: int, block_rows: int) -> DataFrame:
     """Links (``a``, ``b``) between rows of the matrix that give its components."""
     one = written(rows.where("size(parts) > 0").groupBy("row").agg(F.min("id").alias("one")), "distinct-rows")
     # Both sides grow with the corpus, so neither is ever broadcast.
-    distinct = rows.join(one.hint("merge"), (rows["row"] == one["row"]) & F.col("id").eqNullSafe(F.col("one"))).select(rows["row"], "parts")
-    # The first row of each part stands for it; a running window holds one row at a time.
-    meets = (distinct.select("row", F.explode("parts").alias("part"))
-             .selectExpr("row AS a", "first(row) OVER (PARTITION BY part ORDER BY row) AS b").where("a != b").distinct())
-    families = components(meets).withColumnsRenamed({"node": "row", "component": "family"})
+    distinct = rows.join(one.hint("merge"), (rows["row"] == one["row"]) & F.col("id").eqNullSafe(F.col("one")))
+    families = _families(distinct.select(rows["row"], "n", "parts", "sketch"), percent)
     blocks = families.groupBy("family").agg(F.ceil(F.count("*") / block_rows).alias("blocks"))
     families = written(families.join(blocks, "family"), "families")
 
@@ -166,6 +179,45 @@ def _links(texts: DataFrame, rows: DataFrame, words: int, percent: int, block_ro
     return _across_blocks(sets, links, percent, block_rows) if sets.where("blocks > 1").take(1) else links
 
 
+def _families(distinct: DataFrame, percent: int) -> DataFrame:
+    """``row`` and ``family`` of the rows that share a part with a row that their sketches allow a link with."""
+    # A running window holds one row at a time; parts that one row alone holds are left out.
+    meets = written(distinct.select("row", F.explode("parts").alias("part"))
+                    .selectExpr("part", "row AS a", "first(row) OVER (PARTITION BY part ORDER BY row) AS b").where("a != b").distinct(),
+                    "shared-parts")
+    met = meets.select(F.explode(F.array("a", "b")).alias("row")).distinct()
+    sketches = written(distinct.select("row", "n", "sketch").join(met.hint("merge"), "row", "left_semi").dropDuplicates(["row"]), "sketches")
+    one, other = (sketches.select(F.col("row").alias(side), F.struct("n", "sketch").alias(f"{side}_set")) for side in "ab")
+    # Most copies are near the first holder of some part, which spares comparing them with one another.
+    near = written(meets.select("a", "b").distinct().join(one.hint("merge"), "a").join(other.hint("merge"), "b")
+                   .where(_may_link("a_set", "b_set", percent)).select("a", "b"), "near-rows")
+    families = components(near).withColumnsRenamed({"node": "row", "component": "family"})
+    known = written(sketches.join(families, "row", "left").withColumn("family", F.coalesce("family", "row")), "sketch-families")
+
+    holders = (meets.select("part", F.col("a").alias("row")).union(meets.select("part", "b").distinct())
+               .join(known.select("row", "family").hint("merge"), "row"))
+    mixed = (holders.groupBy("part").agg(F.min("family").alias("low"), F.max("family").alias("high"), F.count("*").alias("holders"))
+             .where("low != high").select("part", F.ceil(F.col("holders") / SLICE_ROWS).alias("slices")))
+    open_parts = written(holders.join(mixed.hint("merge"), "part").select("part", "slices", "row"), "open-parts")
+    held = open_parts.join(known.hint("merge"), "row").withColumn("slice", F.pmod(F.xxhash64("row"), F.col("slices")))
+    left = held.select("part", "slice", F.col("row").alias("a"), F.col("family").alias("a_family"), F.struct("n", "sketch").alias("a_set"))
+    right = (held.withColumn("slice", F.explode(F.sequence(F.lit(0).cast("long"), F.col("slices") - 1)))
+             .select("part", "slice", F.col("row").alias("b"), F.col("family").alias("b_family"), F.struct("n", "sketch").alias("b_set")))
+    across = written(left.join(right.hint("merge"), ["part", "slice"])
+                     .where((F.col("a_family") < F.col("b_family")) & _may_link("a_set", "b_set", percent))
+                     .select(F.col("a_family").alias("a"), F.col("b_family").alias("b")).distinct(), "near-families")
+    wider = components(across).withColumnRenamed("component", "wider")
+    linked = known.join(wider, F.col("family") == F.col("node"), "left").select("row", F.coalesce("wider", "family").alias("family"))
+    several = linked.groupBy("family").count().where("count > 1").select("family")
+    return linked.join(several, "family", "left_semi").select("row", "family")
+
+
+def _may_link(a: str, b: str, percent: int) -> Column:
+    """Whether two sets differ in few enough bits of their sketches for their sizes."""
+    bits = [F.bit_count(F.col(a)["sketch"][at].bitwiseXOR(F.col(b)["sketch"][at])) for at in range(SKETCH_LONGS)]
+    return sum(bits[1:], bits[0]) * (100 + percent) <= (F.col(a)["n"] + F.col(b)["n"]) * (100 - percent)
+
+
 def _across_blocks(sets: DataFrame, links: DataFrame, percent: int, block_rows: int) -> DataFrame:
     """Add the links between blocks of one family.
 
