@@ -9,7 +9,8 @@ too; a line that doesn't is a template of its own.
 Boilerplate recurs in texts that have little else in common, so a template goes
 by the number of different texts that hold it. Texts with the same set of lines
 are copies and count once; a text whose lines nearly all begin or end like those
-of other texts is a changed copy and doesn't count. So the lines of a document
+of other texts is a changed copy and doesn't count, unless what it has apart from
+recurring lines is mostly new, as on short pages with a long footer. So the lines of a document
 that was copied a thousand times stay: whole copies are the business of document
 deduplication, and dropping their lines here would lose the text altogether.
 """
@@ -33,6 +34,10 @@ FEW = 3
 # with a smaller share of its words in new lines is a changed copy.
 EDGE_WORDS = 8
 NEW_SHARE = 0.2
+# It is a page of its own all the same if, without the lines that FEW texts share
+# as they are, so many words and so large a share of them are new.
+OWN_WORDS = 8
+OWN_SHARE = 0.5
 
 # A token with a digit, an at sign or a slash: numbers, dates, addresses, links.
 _VARIES = r"[0-9@/]"
@@ -105,14 +110,18 @@ def _lines(whole: DataFrame, text: Column) -> DataFrame:
 
 
 def _changed_copies(lines: DataFrame) -> DataFrame:
-    """``line_set`` of the texts that have few new lines."""
-    edges = lines.select("line_set", F.explode(F.array_distinct(F.array("head", "tail"))).alias("edge")).distinct()
+    """``line_set`` of the texts that have few new lines, and whether each is a page of its own (``own_page``)."""
+    edges = lines.select("line_set", F.explode(F.array_distinct(F.array("head", "tail", "line"))).alias("edge")).distinct()
     known = written(edges.groupBy("edge").count().where(F.col("count") >= FEW).select("edge"), "line-edges")
     heads, tails = known.withColumnRenamed("edge", "known_head"), known.withColumnRenamed("edge", "known_tail")
+    same = known.withColumnRenamed("edge", "known_line")
     new = F.col("known_head").isNull() & F.col("known_tail").isNull()
+    own_page = (F.col("new") >= OWN_WORDS) & (F.col("new") >= OWN_SHARE * F.col("rest"))
     return (lines.join(heads, F.col("head") == F.col("known_head"), "left").join(tails, F.col("tail") == F.col("known_tail"), "left")
-            .groupBy("line_set").agg(F.sum(F.when(new, F.col("words")).otherwise(0)).alias("new"), F.sum("words").alias("words"))
-            .where(F.col("new") < NEW_SHARE * F.col("words")).select("line_set"))
+            .join(same, F.col("line") == F.col("known_line"), "left")
+            .groupBy("line_set").agg(F.sum(F.when(new, F.col("words")).otherwise(0)).alias("new"), F.sum("words").alias("words"),
+                                     F.sum(F.when(F.col("known_line").isNull(), F.col("words")).otherwise(0)).alias("rest"))
+            .where(F.col("new") < NEW_SHARE * F.col("words")).select("line_set", own_page.alias("own_page")))
 
 
 def _templates(held: DataFrame, whole: DataFrame, text: Column) -> DataFrame:
@@ -139,13 +148,17 @@ def _recurring(lines: DataFrame, whole: DataFrame, text: Column, min_texts: int)
     busy = lines.groupBy("leaf").count().where(F.col("count") >= min(FEW, min_texts)).select("leaf")
     held = lines.join(busy, "leaf", "left_semi").select("line", "leaf", "words", "line_set").distinct()
     held = written(held.join(copies, F.col("line_set") == F.col("copy"), "left")
-                   .select("line", "leaf", "words", "line_set", F.col("copy").isNull().alias("counts")), "line-texts")
+                   .select("line", "leaf", "words", "line_set", F.col("copy").isNull().alias("counts"),
+                           F.coalesce("own_page", F.lit(True)).alias("own_page")), "line-texts")
     templates = written(held.join(_templates(held, whole, text), "line", "left")
-                        .select("line", F.coalesce("template", "line").alias("template"), "words", "line_set", "counts"), "line-groups")
+                        .select("line", F.coalesce("template", "line").alias("template"), "words", "line_set", "counts", "own_page"), "line-groups")
     texts, words = F.col("texts"), F.col("words")
     # A large family of changed copies has a few members with much new text, which are too little for a long line.
     long_line = (texts >= FEW) & (texts * words >= RECURRING_WORDS) & (2 * texts > F.col("holders"))
-    dropped = (templates.groupBy("template", "line_set").agg(F.max("words").alias("words"), F.max("counts").alias("counts"))
-               .groupBy("template").agg(F.count_if("counts").alias("texts"), F.count("*").alias("holders"), F.max("words").alias("words"))
-               .where((texts >= min_texts) | long_line))
+    footer = (F.col("pages") >= min_texts) & (2 * F.col("pages") > F.col("holders"))
+    dropped = (templates.groupBy("template", "line_set")
+               .agg(F.max("words").alias("words"), F.max("counts").alias("counts"), F.max("own_page").alias("own_page"))
+               .groupBy("template").agg(F.count_if("counts").alias("texts"), F.count_if("own_page").alias("pages"),
+                                        F.count("*").alias("holders"), F.max("words").alias("words"))
+               .where((texts >= min_texts) | long_line | footer))
     return templates.select("line", "template").distinct().join(dropped, "template", "left_semi").select("line").distinct()

@@ -1,10 +1,12 @@
 import numpy as np
 import pytest
 
+from bosun.llm import near_duplicates
 from bosun.operators.components import components
 from bosun.llm.line_dedup import drop_recurring_lines
 from bosun.llm.near_duplicates import near_duplicate_groups
 from bosun.llm.repeated_text import KEY, merge_runs, remove_repeated_text
+from bosun.sources.storage import written
 from tests.llm.helpers import documents, odd_documents, prose, seeded
 
 
@@ -61,6 +63,22 @@ def test_near_duplicates_match_all_pairs(spark, words, percent, block_rows):
     assert [r.n_shingles for r in sorted(rows)] == sizes
 
 
+def test_unrelated_texts_with_one_passage_are_never_multiplied(spark, monkeypatch):
+    random, rows = seeded(13), {}
+
+    def counted(df, name):
+        table = written(df, name)
+        rows[name] = table.count()
+        return table
+
+    monkeypatch.setattr(near_duplicates, "written", counted)
+    passage = prose(random, 80, 5000)
+    texts = [f"{prose(random, 80, 5000)} {passage}" for _ in range(300)]
+    found = near_duplicate_groups(documents(spark, texts + [texts[7] + " end"])).collect()
+    assert {r.doc_id: r.component_id for r in found} == {i: i for i in range(300)} | {300: 7}
+    assert rows["shared-parts"] > 100 and rows["family-sets"] == 2
+
+
 def test_near_duplicates_of_odd_and_empty_tables(spark):
     rows = near_duplicate_groups(odd_documents(spark)).collect()
     assert len(rows) == 10 and {r.component_id for r in rows if r.doc_id} == {1, 2, 3, 4, 5, 6}
@@ -156,6 +174,15 @@ def test_long_passages_go_after_few_texts_and_changed_copies_stay(spark):
     assert [rows[4 + i] for i in range(20)] == copies
 
 
+@pytest.mark.parametrize("own_words", [10, 15, 25])
+def test_footers_longer_than_the_page_go(spark, own_words):
+    random = seeded(12)
+    footer = "\n".join(prose(random, 10) for _ in range(8))
+    bodies = [prose(random, own_words, 5000) for _ in range(60)]
+    rows = drop_recurring_lines(documents(spark, [f"{body}\n{footer}" for body in bodies])).collect()
+    assert {r.doc_id: (r.text, r.n_dropped) for r in rows} == {i: (body, 8) for i, body in enumerate(bodies)}
+
+
 def test_line_dedup_of_odd_and_empty_tables(spark):
     odd = odd_documents(spark)
     rows = drop_recurring_lines(odd).collect()
