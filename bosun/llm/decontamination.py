@@ -6,8 +6,10 @@ edits apart soon walk in step again, so their edit distance shows as a small
 Hamming distance between outputs of one length. Sampling a few places of the
 output then gives a hash that near copies share with a fair chance. Repeating
 this with other walks and from several starts within an item lifts the chance
-that a leak is seen at least once. Every hit is verified by its exact edit
-distance, so nothing else is reported.
+that a leak is seen at least once. Short items leave no room for several starts;
+they are cut into one piece more than they may have edits, so that some piece
+stands in the text unchanged, and each piece is looked up. Every hit is verified
+by its exact edit distance, so nothing else is reported.
 """
 
 from __future__ import annotations
@@ -27,6 +29,8 @@ WALKS = 8
 SAMPLED = 3
 # Window sizes in words; an item is read through the largest that it fills.
 WINDOWS = (4, 8, 16, 32)
+# Items of up to so many words are looked up by their pieces.
+SHORT_ITEM = 7
 # Share of an item's words that may be inserted, deleted or replaced.
 MAX_EDITS = 0.2
 # Items searched in one pass over the documents; more take more passes.
@@ -43,8 +47,9 @@ def find_benchmark_leaks(docs: DataFrame, benchmark: DataFrame, id_column: str =
 
     Columns: both ids, ``first_word`` (of the best match, from 0), ``n_words`` of
     the item and ``edits``. Case and marks around words don't count. Items of
-    fewer than four words, NULL and empty texts match nothing. Rows with equal or
-    NULL ids are reported each on its own.
+    fewer than five words must stand in the text unchanged at the usual
+    ``max_edits``. NULL and empty texts match nothing. Rows with equal or NULL ids
+    are reported each on its own.
     """
     texts = docs.select(F.col(id_column).alias("id"), F.coalesce(text_column, F.lit("")).alias("text"))
     items = benchmark.select(F.col(item_column).alias("item"), F.col(text_column).alias("text")).where("text IS NOT NULL")
@@ -95,7 +100,11 @@ class ItemSearch:
                         for size in WINDOWS] for _ in range(WALKS)]
         self.items = [(name, self.words(text)) for name, text in items]
         starts = []
+        self.pieces: dict[int, dict] = defaultdict(lambda: defaultdict(list))
         for item, (_, words) in enumerate(self.items):
+            if len(words) <= SHORT_ITEM:
+                self._add_pieces(item, words)
+                continue
             for start in range(len(words) // 2 + 1):
                 fits = [at for at, size in enumerate(WINDOWS) if size <= len(words) - start]
                 if fits:
@@ -113,13 +122,20 @@ class ItemSearch:
                         self.known[walk, size][key].append((item, start))
         self.sorted = {where: np.sort(np.array(list(keys), np.uint64)) for where, keys in self.known.items()}
 
+    def _add_pieces(self, item: int, words: np.ndarray):
+        start = 0
+        for piece in np.array_split(words, 1 + int(self.max_edits * len(words))):
+            if len(piece):
+                self.pieces[len(piece)][int(_runs(piece, len(piece))[0])].append((item, start))
+            start += len(piece)
+
     def words(self, text: str) -> np.ndarray:
         found = text.lower().split()
         return np.fromiter(map(self.memory.__getitem__, found), np.uint64, len(found))
 
     def leaks(self, docs: list[tuple]) -> list[tuple]:
         """(document, item, first word, words, edits) of the best match of each item in each document."""
-        if not docs or not len(self.pairs):
+        if not docs or not self.items:
             return []
         text, begins = self._joined([words for _, words in docs])
         pairs = self._pairs(text)
@@ -132,6 +148,12 @@ class ItemSearch:
                     doc = int(np.searchsorted(begins, at[hit], side="right")) - 1
                     for item, start in self.known[walk, size][int(keys[hit])]:
                         near[doc, item].add(int(at[hit] - begins[doc]) - start)
+        for length, known in self.pieces.items():
+            keys = _runs(text, length)
+            for hit in np.flatnonzero(_among(keys, np.sort(np.array(list(known), np.uint64)))):
+                doc = int(np.searchsorted(begins, hit, side="right")) - 1
+                for item, start in known[int(keys[hit])]:
+                    near[doc, item].add(int(hit - begins[doc]) - start)
         found = []
         for (doc, item), guesses in near.items():
             name, wanted = self.items[item]
@@ -176,6 +198,16 @@ class ItemSearch:
         return keys
 
 
+def _runs(text: np.ndarray, length: int) -> np.ndarray:
+    """A hash of each run of ``length`` words."""
+    count = max(0, len(text) - length + 1)
+    keys = np.zeros(count, np.uint64)
+    for at in range(length):
+        keys = (keys ^ text[at:at + count]) * _ODD
+        keys ^= keys >> _31
+    return keys
+
+
 def _among(values: np.ndarray, known: np.ndarray) -> np.ndarray:
     if not len(known):
         return np.zeros(len(values), bool)

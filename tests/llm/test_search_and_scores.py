@@ -61,6 +61,22 @@ def test_leaks_are_found_whole_and_edited(spark):
     assert all((d, i) in found and found[d, i].edits == 0 and found[d, i].first_word == 80 for d, i in planted.items() if i % 2 == 0)
 
 
+@pytest.mark.parametrize("edit", ["replace", "insert", "delete"])
+def test_leaks_with_a_fifth_of_their_words_changed(spark, edit):
+    random = seeded(14)
+    items = [(i, prose(random, 1 + i % 40, 5000)) for i in range(400)]
+    texts = []
+    for _, text in items:
+        words = text.split()
+        for at in sorted(random.choice(len(words), len(words) // 5, replace=False).tolist(), reverse=True):
+            words[at:at + (edit != "insert")] = [] if edit == "delete" else ["other"]
+        texts.append(f"{prose(random, 60, 5000)} {' '.join(words)} {prose(random, 60, 5000)}")
+    found = find_benchmark_leaks(documents(spark, texts), spark.createDataFrame(items, "item_id long, text string")).collect()
+    caught = {r.doc_id for r in found if r.doc_id == r.item_id and r.edits <= r.n_words // 5}
+    assert caught >= {i for i, text in items if len(text.split()) <= 7}
+    assert len(caught) >= 0.97 * len(items)
+
+
 def test_leaks_of_odd_and_empty_tables(spark):
     benchmark = spark.createDataFrame([(1, "some words that nobody else has written")], "item_id long, text string")
     assert find_benchmark_leaks(odd_documents(spark), benchmark).count() == 0
