@@ -3,6 +3,9 @@
 Each stage takes (session, documents, folder of tables) and returns what it
 keeps, with the columns of ``documents``; the last returns packed pieces. Stages
 are written as Parquet and read again, so a run that stops loses one stage.
+
+Documents may have any further columns, which stay as they are. Ids may be NULL or
+repeated: each row is judged by its own text.
 """
 
 from __future__ import annotations
@@ -20,18 +23,28 @@ from bosun.sources.storage import new_folder, written
 from bosun.sources.tables import read_table
 
 
+def _unused(docs: DataFrame, name: str) -> str:
+    """``name``, lengthened until no column of ``docs`` has it."""
+    taken = {column.lower() for column in docs.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
 def keep_good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents that the quality classifier finds likelier bad than good."""
+    """Drop documents that the quality classifier finds likelier bad than good; a NULL text is judged as an empty one."""
     model = quality_model(written(text_statistics(docs), "text-statistics"), read_table(spark, folder, "labels"))
-    return with_quality(docs, model).where("quality_score >= 0.5").select(*docs.columns)
+    score = _unused(docs, "quality_score")
+    return with_quality(docs, model, name=score).where(F.col(score) >= 0.5).select(*docs.columns)
 
 
 def cut_boilerplate(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Cut lines that recur across documents; every document stays, with its new length."""
-    cut = drop_recurring_lines(docs)
+    own = {c: _unused(docs, f"own_{c}") for c in docs.columns if c.lower() in ("n_lines", "n_dropped")}
+    cut = drop_recurring_lines(docs.withColumnsRenamed(own))
     if "n_chars" in docs.columns:
         cut = cut.withColumn("n_chars", F.when(F.col("n_dropped") > 0, F.length("text")).otherwise(F.col("n_chars")))
-    return cut.select(*docs.columns)
+    return cut.select(*[F.col(own.get(c, c)).alias(c) for c in docs.columns])
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -48,9 +61,11 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 
 def drop_leaked_benchmarks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents that hold a benchmark item, whole or slightly changed."""
-    leaks = written(find_benchmark_leaks(docs, read_table(spark, folder, "benchmark")).select("doc_id").distinct(), "leaks")
-    return docs.join(leaks.withColumnRenamed("doc_id", "leaked"), F.col("doc_id").eqNullSafe(F.col("leaked")), "left_anti")
+    """Drop documents that hold a benchmark item, whole or slightly changed; NULL and empty texts stay."""
+    key = _unused(docs, "text_hash")
+    hashed = docs.withColumn(key, F.xxhash64("text"))
+    leaks = written(find_benchmark_leaks(hashed, read_table(spark, folder, "benchmark"), id_column=key).select(key).distinct(), "leaks")
+    return hashed.join(leaks, key, "left_anti").select(*docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
