@@ -4,16 +4,17 @@ Documents are the rows and n-grams the columns of a sparse incidence matrix;
 the matrix times its transpose counts the n-grams that two documents share. The
 product is taken in blocks, so that only rows that can reach the threshold meet.
 
-Two sets of sizes a and b with similarity t differ in at most (a+b)(1-t)/(1+t)
-n-grams. Columns are dealt into more parts than that by their hash, so similar
-documents agree in some whole part. Documents that share a part are compared by
-sketches first: one bit for each of many classes of n-grams says whether the
+The n-grams of every set are put in one order, that of their hashes. A set of a
+n-grams that reaches similarity t shares at least t*a of them with the other set,
+so the first n-gram that the two share is among the first a - t*a + 1 of each, and
+only these few are compared across the corpus. Documents that share one of them
+are compared by sketches next: one bit for each of many classes of n-grams says whether the
 document holds an odd number of them, so two sets differ in at least as many
 n-grams as their sketches differ in bits. Pairs that differ too much for their
 sizes go no further. The others form families; within a family the product is
 accumulated and pairs below the overlap that their sizes demand are dropped. No
-link is lost, whatever the order or frequency of n-grams, and a passage that many
-unrelated documents hold brings none of them into one family.
+link is lost, and a passage that many unrelated documents hold brings none of
+them into one family.
 
 Equal sets are one row from the start, so a text copied a million times costs as
 much as one.
@@ -33,20 +34,20 @@ from bosun.operators.components import components
 from bosun.sources.storage import written
 from bosun.llm.words import Memory
 
-# Sizes within one band are split into the same parts; the next band starts this much higher.
-BAND_GROWTH = 1.5
 # Documents that one task multiplies with one another.
 BLOCK_ROWS = 1024
 # One row in so many speaks for its block when blocks of one family are compared.
 PICKED = 16
-# Bits of a document's sketch, in 64-bit integers.
-SKETCH_LONGS = 16
+# Least length of a document's sketch, in 64-bit integers; it doubles until there are as many bits as n-grams.
+SKETCH_LONGS = 4
+# Sketches up to this length are compared without a loop.
+SHORT_SKETCH = 16
 # Holders of one part that are compared with all others in one go.
 SLICE_ROWS = 2048
 # A word's hash is cheap, so few are kept.
 REMEMBERED_WORDS = 100_000
 _A, _B = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
-_S1, _S2, _48 = np.uint64(32), np.uint64(29), np.uint64(48)
+_S1, _S2, _LOW = np.uint64(32), np.uint64(29), np.uint64(0xFFFFFFFF)
 
 
 def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80, id_column: str = "doc_id",
@@ -100,63 +101,38 @@ def _row_key(found: np.ndarray) -> int:
     return int(np.uint64(xxhash.xxh3_64_intdigest(found.tobytes())).astype(np.int64))
 
 
-def _bands(size: int, percent: int):
-    """Number and parts of the bands in which a set of ``size`` can meet a similar one that isn't equal."""
-    number, low = 0, 1
-    while True:
-        high = max(low + 1, int(low * BAND_GROWTH))  # the band holds low <= size < high
-        if size < high:
-            differ = 2 * (high - 1) * (100 - percent) // (100 + percent)
-            if differ and 100 * size >= percent * low:
-                yield number, differ + 2
-            if 100 * size < percent * high:
-                return
-        number, low = number + 1, high
-
-
-def _parts(found: np.ndarray, percent: int) -> np.ndarray:
-    """Hashes of the set's parts; two sets that can be linked have one in common.
-
-    There are two parts more than n-grams that may differ, so two parts agree.
-    Empty parts say nothing and are left out. Where two or more are empty, the
-    smallest n-grams that any similar set must share one of are added.
-    """
-    out = []
-    for band, parts in _bands(len(found), percent):
-        part = (found % np.uint64(parts)).astype(np.int64)
-        sums = np.zeros(parts, np.uint64)
-        np.add.at(sums, part, _mixed(found * _A))
-        filled = np.bincount(part, minlength=parts) > 0
-        salt = np.arange(parts, dtype=np.uint64) + np.uint64(band << 32)
-        out.append(_mixed(sums + _mixed(salt * _A))[filled])
-        if parts - filled.sum() >= 2:
-            least = -(-percent * len(found) // 100)
-            out.append(_mixed(found[:len(found) - least + 1] * _B + np.uint64(band + 1)))
-    return np.concatenate(out) if out else np.zeros(0, np.uint64)
+def _first_shingles(found: np.ndarray, percent: int) -> np.ndarray:
+    """The first n-grams of the set, one of which it shares with any other set that it can be linked with."""
+    if 100 * len(found) < percent * (len(found) + 1):  # too small to be linked with any set but an equal one
+        return found[:0]
+    return found[:len(found) * (100 - percent) // 100 + 1]
 
 
 def _sketch(found: np.ndarray) -> np.ndarray:
     """For each class of n-grams the parity of its number, as bits."""
     bits = 64 * SKETCH_LONGS
-    return np.packbits(np.bincount((found >> _48).astype(np.int64) % bits, minlength=bits) & 1).view(np.int64)
+    while bits < len(found):
+        bits *= 2
+    return np.packbits(np.bincount((found & _LOW).astype(np.int64) % bits, minlength=bits) & 1).view(np.int64)
+
+
+def _lists(rows: list[np.ndarray]) -> pa.ListArray:
+    return pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, rows)]).astype(np.int32)), pa.array(np.concatenate([np.zeros(0, np.int64), *rows])))
 
 
 def _describe(words: int, percent: int, batches):
     memory = Memory(xxhash.xxh3_64_intdigest, REMEMBERED_WORDS)
     for batch in batches:
-        sizes, keys, parts, sketches = [], [], [], [np.zeros(0, np.int64)]
+        sizes, keys, parts, sketches = [], [], [], []
         for text in batch.column("text"):
             found = shingles(text.as_py(), words, memory)
             sizes.append(len(found))
             keys.append(_row_key(found) if len(found) else None)
-            parts.append(_parts(found, percent).astype(np.int64))
+            parts.append(_first_shingles(found, percent).view(np.int64))
             sketches.append(_sketch(found))
-        offsets = np.cumsum([0, *map(len, parts)]).astype(np.int32)
-        values = np.concatenate(parts) if parts else np.zeros(0, np.int64)
         yield pa.RecordBatch.from_arrays(
             [batch.column("id"), pa.array(sizes, pa.int64()), pa.array(keys, pa.int64()),
-             pa.ListArray.from_arrays(pa.array(offsets), pa.array(values)),
-             pa.ListArray.from_arrays(pa.array(np.arange(len(sizes) + 1, dtype=np.int32) * SKETCH_LONGS), pa.array(np.concatenate(sketches)))],
+             _lists(parts), _lists(sketches)],
             ["id", "n", "row", "parts", "sketch"])
 
 
@@ -169,8 +145,9 @@ def _links(texts: DataFrame, rows: DataFrame, words: int, percent: int, block_ro
     blocks = families.groupBy("family").agg(F.ceil(F.count("*") / block_rows).alias("blocks"))
     families = written(families.join(blocks, "family"), "families")
 
-    members = one.join(families, "row").select("one").distinct()
-    held = texts.join(members.hint("merge"), F.col("id").eqNullSafe(F.col("one")), "left_semi")
+    # Few documents have near copies. Their ids are stored first, so that Spark sees how few they are and leaves the texts in place.
+    members = written(one.join(families, "row").select("one").distinct(), "family-members")
+    held = texts.join(members, F.col("id").eqNullSafe(F.col("one")), "left_semi")
     sets = (held.mapInArrow(partial(_sets, words), "row long, shingles binary").join(families.hint("merge"), "row").dropDuplicates(["row"])
             .withColumn("block", F.pmod(F.xxhash64("row"), F.col("blocks"))))
     sets = written(sets, "family-sets")
@@ -213,9 +190,16 @@ def _families(distinct: DataFrame, percent: int) -> DataFrame:
 
 
 def _may_link(a: str, b: str, percent: int) -> Column:
-    """Whether two sets differ in few enough bits of their sketches for their sizes."""
-    bits = [F.bit_count(F.col(a)["sketch"][at].bitwiseXOR(F.col(b)["sketch"][at])) for at in range(SKETCH_LONGS)]
-    return sum(bits[1:], bits[0]) * (100 + percent) <= (F.col(a)["n"] + F.col(b)["n"]) * (100 - percent)
+    """Whether two sets are near enough in size and differ in few enough bits of their sketches."""
+    sizes, one, other = (F.col(a)["n"], F.col(b)["n"]), F.col(a)["sketch"], F.col(b)["sketch"]
+    bits = [F.coalesce(F.bit_count(F.get(one, F.lit(at)).bitwiseXOR(F.get(other, F.lit(at)))), F.lit(0)) for at in range(SHORT_SKETCH)]
+    longs = F.least(F.size(one), F.size(other))
+    xor = lambda x, y: x.bitwiseXOR(y)
+    # Sizes this near give sketches of equal length, or one twice as long, whose halves add up to the shorter form.
+    folded = lambda sketch: F.when(F.size(sketch) > longs, F.zip_with(F.slice(sketch, 1, longs), F.slice(sketch, longs + 1, longs), xor)).otherwise(sketch)
+    differ = F.when((F.size(one) == F.size(other)) & (longs <= SHORT_SKETCH), sum(bits[1:], bits[0])).otherwise(
+        F.aggregate(F.zip_with(folded(one), folded(other), xor), F.lit(0), lambda total, x: total + F.bit_count(x)))
+    return (100 * F.least(*sizes) >= percent * F.greatest(*sizes)) & (differ * (100 + percent) <= (sizes[0] + sizes[1]) * (100 - percent))
 
 
 def _across_blocks(sets: DataFrame, links: DataFrame, percent: int, block_rows: int) -> DataFrame:

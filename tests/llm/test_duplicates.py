@@ -79,6 +79,23 @@ def test_unrelated_texts_with_one_passage_are_never_multiplied(spark, monkeypatc
     assert rows["shared-parts"] > 100 and rows["family-sets"] == 2
 
 
+def test_long_unrelated_texts_with_one_passage_are_never_multiplied(spark, monkeypatch):
+    random, stored = seeded(14), {}
+
+    def kept(df, name):
+        stored[name] = written(df, name)
+        return stored[name]
+
+    monkeypatch.setattr(near_duplicates, "written", kept)
+    passage = prose(random, 400, 50_000)
+    texts = [f"{prose(random, 4000 + 20 * i, 50_000)} {passage}" for i in range(12)]
+    found = near_duplicate_groups(documents(spark, texts + [texts[7] + " end"])).collect()
+    assert {r.doc_id: r.component_id for r in found} == {i: i for i in range(12)} | {12: 7}
+    assert stored["family-sets"].count() == 2
+    # Few of a text's n-grams are sent over the network.
+    assert stored["shingle-parts"].where("size(parts) > n / 5 + 1").count() == 0
+
+
 def test_near_duplicates_of_odd_and_empty_tables(spark):
     rows = near_duplicate_groups(odd_documents(spark)).collect()
     assert len(rows) == 10 and {r.component_id for r in rows if r.doc_id} == {1, 2, 3, 4, 5, 6}
