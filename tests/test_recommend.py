@@ -66,3 +66,13 @@ def test_sliced_groups_give_every_pair_once(spark):
     got = sorted((r["customer_id"], r["a"], r["b"]) for r in group_pairs(df, ["customer_id"], "product", chunk=7).collect())
     want = sorted([(1, f"p{i:03d}", f"p{j:03d}") for i in range(50) for j in range(i + 1, 50)] + [(2, "p001", "p002")])
     assert got == want
+
+
+def test_similarity_shuffles_baskets_and_not_pairs_of_products(spark):
+    buyers = {f"p{i:02d}": {0, i} for i in range(1, 60)}  # customer 0 bought everything
+    found = recommend.item_similarity(pairs_frame(spark, buyers))
+    assert found.count() == 59 * 58
+    assert {(r.co_buyers, round(r.similarity, 12)) for r in found.collect()} == {(1, 0.5)}
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    counting = plan[plan.index("count(1)"):]  # from the counts down to their input
+    assert "partial_count" in counting and "Exchange" not in counting[:counting.index("Generate explode(basket")]
