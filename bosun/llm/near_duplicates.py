@@ -4,10 +4,12 @@ Documents are the rows and n-grams the columns of a sparse incidence matrix;
 the matrix times its transpose counts the n-grams that two documents share. The
 product is taken in blocks, so that only rows that can reach the threshold meet.
 
-The n-grams of every set are put in one order, that of their hashes. A set of a
+The n-grams of every set are put in one order: first those that few documents hold,
+by their hashes, then the common ones, the most frequent last. A set of a
 n-grams that reaches similarity t shares at least t*a of them with the other set,
 so the first n-gram that the two share is among the first a - t*a + 1 of each, and
-only these few are compared across the corpus. Documents that share one of them
+only these few are compared across the corpus. A sample of the documents tells which
+n-grams are common; any order gives the same links, a good one fewer comparisons. Documents that share one of them
 are compared by sketches next: one bit for each of many classes of n-grams says whether the
 document holds an odd number of them, so two sets differ in at least as many
 n-grams as their sketches differ in bits. Pairs that differ too much for their
@@ -44,6 +46,11 @@ SKETCH_LONGS = 4
 SHORT_SKETCH = 16
 # Holders of one part that are compared with all others in one go.
 SLICE_ROWS = 2048
+# Common n-grams are looked for in one text of SAMPLED, or in more to have COUNTED_TEXTS; smaller tables need none.
+COUNTED_TEXTS = 10_000
+SAMPLED = 16
+# At most so many n-grams, the most frequent, count as common; every task holds them.
+COMMON = 250_000
 # A word's hash is cheap, so few are kept.
 REMEMBERED_WORDS = 100_000
 _A, _B = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
@@ -65,7 +72,8 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80, id
         raise ValueError("percent must lie between 67 and 100")
     id_type = docs.schema[id_column].dataType.simpleString()
     texts = docs.select(F.col(id_column).alias("id"), F.coalesce(text_column, F.lit("")).alias("text"))
-    rows = written(texts.mapInArrow(partial(_describe, words, percent), f"id {id_type}, n long, row long, parts array<long>, sketch array<long>"),
+    common = _common_shingles(texts, words)
+    rows = written(texts.mapInArrow(partial(_describe, words, percent, common), f"id {id_type}, n long, row long, parts array<long>, sketch array<long>"),
                    "shingle-parts")
     links = _links(texts, rows, words, percent, block_rows)
 
@@ -101,10 +109,42 @@ def _row_key(found: np.ndarray) -> int:
     return int(np.uint64(xxhash.xxh3_64_intdigest(found.tobytes())).astype(np.int64))
 
 
-def _first_shingles(found: np.ndarray, percent: int) -> np.ndarray:
+def _common_shingles(texts: DataFrame, words: int) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted hashes of the n-grams that most texts hold, and the place of each by frequency, from 1."""
+    rows = texts.count()
+    if rows < COUNTED_TEXTS:
+        return np.zeros(0, np.uint64), np.zeros(0, np.int64)
+    sample = texts.where(F.pmod(F.xxhash64("text"), F.lit(min(SAMPLED, rows // COUNTED_TEXTS))) == 0).select("text").distinct()
+    counts = written(sample.mapInArrow(partial(_shingle_rows, words), "shingle long").groupBy("shingle").count().where("count > 2"), "shingle-counts")
+    least, held = 3, 0
+    for count, n in sorted(((r[0], r[1]) for r in counts.groupBy("count").agg(F.count("*")).collect()), reverse=True):
+        held += n
+        if held > COMMON:
+            least = count + 1
+            break
+    found = counts.where(F.col("count") >= least).toArrow()
+    hashes, frequency = found.column("shingle").to_numpy().view(np.uint64), found.column("count").to_numpy()
+    places = np.empty(len(hashes), np.int64)
+    places[np.lexsort((hashes, frequency))] = np.arange(1, len(hashes) + 1)
+    order = np.argsort(hashes)
+    return hashes[order], places[order]
+
+
+def _shingle_rows(words: int, batches):
+    memory = Memory(xxhash.xxh3_64_intdigest, REMEMBERED_WORDS)
+    for batch in batches:
+        for text in batch.column("text"):
+            yield pa.RecordBatch.from_arrays([pa.array(shingles(text.as_py(), words, memory).view(np.int64))], ["shingle"])
+
+
+def _first_shingles(found: np.ndarray, percent: int, common: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
     """The first n-grams of the set, one of which it shares with any other set that it can be linked with."""
     if 100 * len(found) < percent * (len(found) + 1):  # too small to be linked with any set but an equal one
         return found[:0]
+    hashes, places = common
+    if len(hashes):
+        at = np.minimum(np.searchsorted(hashes, found), len(hashes) - 1)
+        found = found[np.argsort(np.where(hashes[at] == found, places[at], 0), kind="stable")]
     return found[:len(found) * (100 - percent) // 100 + 1]
 
 
@@ -120,7 +160,7 @@ def _lists(rows: list[np.ndarray]) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, rows)]).astype(np.int32)), pa.array(np.concatenate([np.zeros(0, np.int64), *rows])))
 
 
-def _describe(words: int, percent: int, batches):
+def _describe(words: int, percent: int, common: tuple[np.ndarray, np.ndarray], batches):
     memory = Memory(xxhash.xxh3_64_intdigest, REMEMBERED_WORDS)
     for batch in batches:
         sizes, keys, parts, sketches = [], [], [], []
@@ -128,7 +168,7 @@ def _describe(words: int, percent: int, batches):
             found = shingles(text.as_py(), words, memory)
             sizes.append(len(found))
             keys.append(_row_key(found) if len(found) else None)
-            parts.append(_first_shingles(found, percent).view(np.int64))
+            parts.append(_first_shingles(found, percent, common).view(np.int64))
             sketches.append(_sketch(found))
         yield pa.RecordBatch.from_arrays(
             [batch.column("id"), pa.array(sizes, pa.int64()), pa.array(keys, pa.int64()),
@@ -158,9 +198,10 @@ def _links(texts: DataFrame, rows: DataFrame, words: int, percent: int, block_ro
 
 def _families(distinct: DataFrame, percent: int) -> DataFrame:
     """``row`` and ``family`` of the rows that share a part with a row that their sketches allow a link with."""
-    # A running window holds one row at a time; parts that one row alone holds are left out.
-    meets = written(distinct.select("row", F.explode("parts").alias("part"))
-                    .selectExpr("part", "row AS a", "first(row) OVER (PARTITION BY part ORDER BY row) AS b").where("a != b").distinct(),
+    # A running window holds one row at a time; parts that one row alone holds are left out. All holders of a part meet
+    # the one that has the fewest rarer n-grams: of many changed copies, it is the nearest to the others.
+    meets = written(distinct.select("row", F.posexplode("parts").alias("place", "part"))
+                    .selectExpr("part", "row AS a", "first(row) OVER (PARTITION BY part ORDER BY place, row) AS b").where("a != b").distinct(),
                     "shared-parts")
     met = meets.select(F.explode(F.array("a", "b")).alias("row")).distinct()
     sketches = written(distinct.select("row", "n", "sketch").join(met.hint("merge"), "row", "left_semi").dropDuplicates(["row"]), "sketches")

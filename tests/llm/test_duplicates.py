@@ -79,6 +79,25 @@ def test_unrelated_texts_with_one_passage_are_never_multiplied(spark, monkeypatc
     assert rows["shared-parts"] > 100 and rows["family-sets"] == 2
 
 
+def test_a_passage_of_many_texts_brings_none_of_them_together(spark, monkeypatch):
+    random, rows = seeded(15), {}
+
+    def counted(df, name):
+        table = written(df, name)
+        rows[name] = table.count()
+        return table
+
+    monkeypatch.setattr(near_duplicates, "written", counted)
+    monkeypatch.setattr(near_duplicates, "COUNTED_TEXTS", 100)
+    passage = prose(random, 80, 5000)
+    texts = [f"{prose(random, 80, 5000)} {passage}" for _ in range(300)]
+    copies = near_copies(random, 20, 5, 3)
+    found = near_duplicate_groups(documents(spark, texts + copies), 2, 80).collect()
+    assert {r.doc_id: r.component_id for r in found} == jaccard_groups(texts + copies, 2, 80)[0]
+    # Nearly all of these are shared by the copies; the passage alone would give thousands.
+    assert rows["shared-parts"] < 1000
+
+
 def test_long_unrelated_texts_with_one_passage_are_never_multiplied(spark, monkeypatch):
     random, stored = seeded(14), {}
 
