@@ -17,6 +17,8 @@ don't, as at both ends of a copied passage, windows are compared one by one.
 from __future__ import annotations
 
 import hashlib
+from array import array
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -38,6 +40,8 @@ _SAMPLED_DOCS, _SAMPLED_KEYS = 4096, 16
 _ODD, _BASE = np.uint64(0x9E3779B97F4A7C15), np.uint64(0x100000001B3)
 _32, _31 = np.uint64(32), np.uint64(31)
 _SEGMENT = [("doc", np.int64), ("lo", np.int64), ("span", np.int64), ("left", np.uint64), ("right", np.uint64)]
+# The same as it is exchanged and merged.
+_PACKED = [("doc", np.int64), ("lo", np.int64), ("span", np.uint16), ("left", np.uint32), ("right", np.uint32)]
 
 
 def remove_repeated_text(docs: DataFrame, length: int = 100, id_column: str = "doc_id",
@@ -205,31 +209,45 @@ def _runs(length: int, splitters: list[bytes]):
 
 
 def _packed(rows: np.ndarray) -> dict[str, bytes]:
-    small = {"doc": np.int64, "lo": np.int64, "span": np.uint16, "left": np.uint32, "right": np.uint32}
-    return {name: np.ascontiguousarray(rows[name].astype(kind)).tobytes() for name, kind in small.items()}
+    return {name: np.ascontiguousarray(rows[name].astype(kind)).tobytes() for name, kind in _PACKED}
 
 
 def _unpacked(part: pa.Table) -> np.ndarray:
-    small = {"doc": np.int64, "lo": np.int64, "span": np.uint16, "left": np.uint32, "right": np.uint32}
-    columns = {name: np.frombuffer(b"".join(part.column(name).to_pylist()), kind) for name, kind in small.items()}
-    rows = np.empty(len(columns["doc"]), _SEGMENT)
-    for name, values in columns.items():
-        rows[name] = values
+    rows = np.empty(sum(map(len, part.column("doc").to_pylist())) // 8, _PACKED)
+    for name, kind in _PACKED:
+        rows[name] = np.frombuffer(b"".join(part.column(name).to_pylist()), kind)
     return rows
 
 
-def _heads(lcps: bytes, tails: bytes) -> list[bytes]:
-    """The keys of a front-coded run."""
-    out, last, at = [], b"", 0
-    for shared in lcps:
-        end = at + KEY - shared
-        last = last[:shared] + tails[at:end]
-        out.append(last)
-        at = end
-    return out
+class Keys:
+    """The keys of one run, each cut out of the bytes of all runs when it is asked for."""
+
+    def __init__(self, data: bytes, start: int, count: int):
+        self.data, self.start, self.count = data, start, count
+
+    def __len__(self) -> int:
+        return self.count
+
+    def __getitem__(self, at: int) -> bytes:
+        begin = (self.start + at) * KEY
+        return self.data[begin:begin + KEY]
+
+
+def decoded_runs(lcps: list[bytes], tails: list[bytes]) -> list[tuple[Keys, bytes]]:
+    """Keys of front-coded runs, and the bytes that each shares with the key before."""
+    shared = np.frombuffer(b"".join(lcps), np.uint8)
+    held = np.frombuffer(b"".join(tails), np.uint8)
+    begin = np.cumsum(KEY - shared.astype(np.int64)) - KEY
+    keys, rows = np.empty((len(shared), KEY), np.uint8), np.arange(len(shared), dtype=np.int32)
+    for column in range(KEY):
+        # A byte comes from the last key whose tail reaches back to it; a run's first key is whole.
+        last = np.maximum.accumulate(np.where(shared <= column, rows, 0))
+        keys[:, column] = held[begin[last] + column]
+    data, starts = keys.tobytes(), np.cumsum([0, *map(len, lcps)]).tolist()
+    return [(Keys(data, start, len(front)), front) for start, front in zip(starts, lcps)]
 
 
-def merge_runs(runs: list[tuple[list[bytes], bytes]]) -> tuple[list[int], list[int], list[int]]:
+def merge_runs(runs: list[tuple[Sequence[bytes], bytes]]) -> tuple[array, array, list[int]]:
     """Merge sorted runs of (keys, bytes shared with the key before) with a loser tree.
 
     Returns for each key in order its run, its place there, and how many bytes it
@@ -240,7 +258,7 @@ def merge_runs(runs: list[tuple[list[bytes], bytes]]) -> tuple[list[int], list[i
     count = len(runs)
     place, shared = [0] * count, [0] * count
     head = [keys[0] for keys, _ in runs]
-    out_run, out_place, out_shared = [], [], []
+    out_run, out_place, out_shared = array("i"), array("i"), []
 
     def play(a: int, b: int) -> tuple[int, int]:
         """The smaller head's run, then the larger's."""
@@ -283,11 +301,12 @@ def merge_runs(runs: list[tuple[list[bytes], bytes]]) -> tuple[list[int], list[i
 def _merged(part: pa.Table, splitters: list[bytes]) -> pa.Table:
     coded = np.array([len(x) > 0 for x in part.column("lcps").to_pylist()])
     done, part = _unpacked(part.filter(pa.array(~coded))), part.filter(pa.array(coded))
-    rows, compare, anchors = np.empty(0, _SEGMENT), np.empty(0, bool), np.empty(0, np.int64)
+    rows, compare, anchors = np.empty(0, _PACKED), np.empty(0, bool), np.empty(0, np.int64)
     if len(part):
         lcps = part.column("lcps").to_pylist()
-        runs = [(_heads(front, zstandard.decompress(tails)), front) for front, tails in zip(lcps, part.column("tails").to_pylist())]
-        run, place, shared = map(np.array, merge_runs(runs))
+        runs = decoded_runs(lcps, [zstandard.decompress(tails) for tails in part.column("tails").to_pylist()])
+        run, place, shared = merge_runs(runs)
+        run, place, shared = np.array(run), np.array(place), np.array(shared, np.uint8)
         starts = np.cumsum([0] + [len(front) for front in lcps])
         rows = _unpacked(part)[starts[run] + place]
         shared[0] = 0
@@ -302,18 +321,19 @@ def _merged(part: pa.Table, splitters: list[bytes]) -> pa.Table:
                 edge[anchor[index]] |= runs[run[index]][0][place[index]][:ANCHOR] == limit[:ANCHOR]
         related = edge[anchor[first]]
         for side in ("left", "right"):
-            context = rows[side][first]
+            context = rows[side][first].astype(np.uint64)
             _, which, many = np.unique(_mixed(anchor[first].astype(np.uint64) * _ODD ^ context), return_inverse=True, return_counts=True)
             related |= (context > 0) & (many[which] > 1)
         compare = np.zeros(len(rows), bool)
         compare[np.flatnonzero(first)[related]] = True
-        heads = np.flatnonzero(shared < ANCHOR)
-        names = np.array([hash_of_anchor(runs[run[i]][0][place[i]]) for i in heads], np.int64)
+        heads, named = np.flatnonzero(shared < ANCHOR), np.unique(anchor[compare]) - 1
+        names = np.zeros(len(heads), np.int64)
+        names[named] = [hash_of_anchor(runs[run[i]][0][place[i]]) for i in heads[named]]
         keep = compare | ~first
         rows, compare, anchors = rows[keep], compare[keep], names[anchor - 1][keep]
     blank = np.concatenate([np.ones(len(done), bool), ~compare])
     rows, anchors = np.concatenate([done, rows]), np.concatenate([np.zeros(len(done), np.int64), anchors])
-    return pa.table({name: pa.array(np.ascontiguousarray(rows[name])) for name in ("doc", "lo", "span")}
+    return pa.table({name: pa.array(rows[name].astype(np.int64)) for name in ("doc", "lo", "span")}
                     | {"anchor": pa.array(anchors, mask=blank)})
 
 

@@ -5,7 +5,7 @@ from bosun.llm import near_duplicates
 from bosun.operators.components import components
 from bosun.llm.line_dedup import drop_recurring_lines
 from bosun.llm.near_duplicates import near_duplicate_groups
-from bosun.llm.repeated_text import KEY, merge_runs, remove_repeated_text
+from bosun.llm.repeated_text import KEY, decoded_runs, merge_runs, remove_repeated_text
 from bosun.sources.storage import written
 from tests.llm.helpers import documents, odd_documents, prose, seeded
 
@@ -134,6 +134,16 @@ def test_runs_merge_in_order():
     assert shared[1:] == [next((i for i in range(KEY) if a[i] != b[i]), KEY) for a, b in zip(merged, merged[1:])]
 
 
+def test_front_coded_runs_are_read_back():
+    random, runs = seeded(5), []
+    for size in (1, 60, 9):
+        keys = sorted({bytes(random.choice([0, 66], KEY).tolist()) for _ in range(size)} | {b"B" * KEY})
+        shared = [0] + [next(i for i in range(KEY) if a[i] != b[i]) for a, b in zip(keys, keys[1:])]
+        runs.append((keys, bytes(shared), b"".join(key[n:] for key, n in zip(keys, shared))))
+    found = decoded_runs([shared for _, shared, _ in runs], [tails for *_, tails in runs])
+    assert [([keys[at] for at in range(len(keys))], shared) for keys, shared in found] == [(keys, shared) for keys, shared, _ in runs]
+
+
 def cut_by_hand(texts, length=100):
     seen, out = set(), []
     for text in texts:
