@@ -15,6 +15,8 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bosun.sources.storage import written
+
 _PART = re.compile(r"(run-[0-9a-f]+/part=[^/]+)/[^/]+$")
 NO_DATE = "none"
 _CHANGES = "part string, inserted long, updated long, unchanged long, gone long"
@@ -27,10 +29,11 @@ def update_monthly_table(new: DataFrame, name: str, base: str, key: str = "item_
     not stored), ``updated`` (stored keys with another value in any column, NULL
     equal to NULL) and ``unchanged``. A row that moves to another month counts as
     updated there and leaves its old month. Rows without a date form a month of
-    their own, NULL. A missing table is created. Nothing is written if nothing
-    changed.
+    their own, NULL. A missing table is created. The stored table gets no files
+    if nothing changed.
     """
     spark = new.sparkSession
+    new = written(new, "monthly-update")  # compared first and then stored, but computed once
     folders = stored_months(spark, name)
     changes = _changes(new, spark.table(name) if folders else new.limit(0), key, date).collect()
     changed = [row.part for row in changes if row.inserted or row.updated or row.gone]

@@ -48,3 +48,10 @@ def test_rows_move_between_months_and_leave(stored):
     assert not [f for f in files if "2024-03" in f or "none" in f]
     assert stored([]) [0] == {}
     assert stored(FIRST[:1])[0] == {"2024-01": (1, 0, 0)}
+
+
+def test_an_update_computes_the_new_rows_once(spark, tmp_folder):
+    computed = spark.sparkContext.accumulator(0)
+    made = rows(spark, FIRST).rdd.map(lambda row: (computed.add(1), row)[1])
+    update_monthly_table(spark.createDataFrame(made, SCHEMA), f"monthly_{uuid4().hex}", tmp_folder)
+    assert computed.value == len(FIRST)
