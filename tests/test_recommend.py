@@ -76,3 +76,23 @@ def test_similarity_shuffles_baskets_and_not_pairs_of_products(spark):
     plan = found._jdf.queryExecution().executedPlan().toString()
     counting = plan[plan.index("count(1)"):]  # from the counts down to their input
     assert "partial_count" in counting and "Exchange" not in counting[:counting.index("Generate explode(basket")]
+
+
+@pytest.mark.parametrize("seed", [3, 4])
+def test_wide_baskets_and_slices_change_no_result(spark, monkeypatch, seed):
+    import random
+    rnd = random.Random(seed)
+    monkeypatch.setattr(recommend, "COUNTED_PAIRS", 40)
+    monkeypatch.setattr(recommend, "BLOCKS", 3)
+    monkeypatch.setattr(recommend, "WIDE_BASKET", 7)
+    products = [f"p{i:02d}" for i in range(18)]
+    wide = {p: {c for c in range(100, 106) if rnd.random() < 0.7} for p in products}  # six customers who buy most products
+    buyers = {p: wide[p] | {c for c in range(25) if rnd.random() < 0.06} or {99} for p in products}
+    pairs = pairs_frame(spark, buyers)
+    top = sorted((r.anchor, r.position, r.product, round(r.similarity, 12)) for r in recommend.top_similar(pairs, None, 4).collect())
+    assert top == [(a, at, p, round(s, 12)) for a in products for at, (p, s) in enumerate(dense_top(buyers, a, 4), 1)]
+    found = recommend.item_similarity(pairs)
+    assert sorted((r.product, r.other_product, r.co_buyers) for r in found.collect()) == [
+        (a, b, len(buyers[a] & buyers[b])) for a in products for b in products if a != b and buyers[a] & buyers[b]]
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "Union" in plan and "ReusedExchange" in plan  # slices of a block read the same baskets
